@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.operators import analytics, cleaning, sales
+from framewise.operators import analytics, approx, audits, cleaning, sales, tracks
+from framewise.operators import frames as frame_ops
+from framewise.sources import media
 from framewise.session import read_table
 from framewise.sources.detections import detection_text
 
@@ -112,3 +114,133 @@ def run_sales_by_country_year(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sales_by_dealsize(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_by_dealsize(sales.shipped_sales(dealer_orders(spark, root)))
+
+
+# ---------------------------------------------------------------- more inputs
+
+def raw_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw detection feed exactly as stored (no null-token mapping)."""
+    return read_table(spark, root, "detection_feed")
+
+
+def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger of loaded detection ids."""
+    return read_table(spark, root, "loaded_ids")
+
+
+def frames(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded frames (BGR pixels)."""
+    return read_table(spark, root, "video_frames")
+
+
+def boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Detector output, one row per box."""
+    return read_table(spark, root, "raw_boxes")
+
+
+def media_table(spark: SparkSession, root: str) -> DataFrame:
+    """Media file listing with contents."""
+    return read_table(spark, root, "media_files")
+
+
+# ---------------------------------------------------------------- audits
+
+def run_verify_detection_ids(spark: SparkSession, root: str) -> DataFrame:
+    return audits.verify_detection_ids({"final": final_table(spark, root), "staging": staging_table(spark, root)})
+
+
+def run_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return audits.ledger_reconciliation(ledger(spark, root), [staging_table(spark, root), final_table(spark, root)])
+
+
+def run_merge_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.merge_change_summary(final_table(spark, root), staging_table(spark, root))
+
+
+def run_duplicate_id_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_id_report(raw_feed(spark, root))
+
+
+def run_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_arrivals(raw_feed(spark, root))
+
+
+def run_ingestion_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return audits.ingestion_volume_by_hour(raw_feed(spark, root))
+
+
+def run_derived_column_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.derived_column_audit(final_table(spark, root))
+
+
+# ---------------------------------------------------------------- frames and boxes
+
+def run_sample_frames(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.sample_frames(frames(spark, root))
+
+
+def run_number_boxes(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.number_boxes(boxes(spark, root))
+
+
+def run_detections_per_source(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.detections_per_source(frames(spark, root), boxes(spark, root))
+
+
+def run_confidence_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.confidence_threshold_sweep(boxes(spark, root))
+
+
+def run_box_mean_color(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.box_mean_color(boxes(spark, root), frames(spark, root))
+
+
+FIXED_STAMP = "2026-05-01 00:00:00"
+
+
+def run_enrich_boxes(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.enrich_boxes(boxes(spark, root), frames(spark, root), ingestion_date=FIXED_STAMP)
+
+
+# ---------------------------------------------------------------- media
+
+def run_scan_media(spark: SparkSession, root: str) -> DataFrame:
+    return media.scan_media(media_table(spark, root))
+
+
+def run_decode_images(spark: SparkSession, root: str) -> DataFrame:
+    return media.decode_images(media.scan_media(media_table(spark, root), keep_content=True))
+
+
+def run_sample_media_per_kind(spark: SparkSession, root: str) -> DataFrame:
+    return media.sample_media_per_kind(media.scan_media(media_table(spark, root)))
+
+
+def run_latest_artifact(spark: SparkSession, root: str) -> DataFrame:
+    return media.latest_artifact(media_table(spark, root))
+
+
+# ---------------------------------------------------------------- tracks and estimates
+
+def run_object_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.object_tracks(final_table(spark, root))
+
+
+def run_track_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.track_dwell_times(final_table(spark, root))
+
+
+def run_approx_distinct_sources_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_sources_by_class(final_table(spark, root))
+
+
+def run_approx_confidence_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_confidence_quantiles(final_table(spark, root))
+
+
+def run_approx_heavy_sources(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_sources(final_table(spark, root))
+
+
+def run_approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_ids(raw_feed(spark, root))
