@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from framewise.operators import analytics, approx, audits, cleaning, sales, tracks
 from framewise.operators import frames as frame_ops
 from framewise.sources import media
-from framewise.session import read_table
+from framewise.plans import exports, loading, reports, warehouse
+from framewise.session import read_table, run_dir, table_path
 from framewise.sources.detections import detection_text
 
 
@@ -244,3 +245,101 @@ def run_approx_heavy_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_ids(raw_feed(spark, root))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def _workspace(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A new run folder under the shared folder, and a catalog database inside it."""
+    run = run_dir(spark, job)
+    database = "fw_" + run.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    warehouse.create_database(spark, database, f"{run}/_db")
+    return run, database
+
+
+def run_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load new clean rows into an empty staging folder, starting from the given ledger."""
+    run = run_dir(spark, "incremental_load")
+    ledger(spark, root).select("detection_id").write.parquet(f"{run}/ledger/load=initial")
+    result = loading.incremental_load(spark, feed_text(spark, root), f"{run}/staging", f"{run}/ledger")
+    return result.rows
+
+
+def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild staging and ledger from the whole feed and repoint both tables."""
+    run, db = _workspace(spark, "full_refresh")
+    warehouse.register_staging(spark, f"{db}.staging", f"{run}/staging/v-initial")
+    warehouse.register_parquet(spark, f"{db}.ledger", f"{run}/ledger/v-initial", "detection_id string")
+    staging_dir, ledger_dir, rows = loading.full_refresh(spark, feed_text(spark, root), f"{run}/staging", f"{run}/ledger")
+    warehouse.repoint(spark, f"{db}.staging", staging_dir)
+    warehouse.repoint(spark, f"{db}.ledger", ledger_dir)
+    # The rows just written (checkpointed), rather than a re-listing of every batch folder.
+    return rows
+
+
+def run_merge_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Publish final + staging as a new final version, latest row per id."""
+    run, db = _workspace(spark, "merge_latest")
+    warehouse.register_parquet(spark, f"{db}.final", table_path(root, "warehouse_objects"))
+    warehouse.register_parquet(spark, f"{db}.staging", table_path(root, "stage_rows"))
+    return warehouse.merge_latest(spark, f"{db}.final", f"{db}.staging", f"{run}/final")
+
+
+def run_expose_staging_as_final(spark: SparkSession, root: str) -> DataFrame:
+    """Redefine the final table over the staging rows, copying nothing."""
+    run, db = _workspace(spark, "expose_staging_as_final")
+    warehouse.register_parquet(spark, f"{db}.final", table_path(root, "warehouse_objects"))
+    warehouse.register_parquet(spark, f"{db}.staging", table_path(root, "stage_rows"))
+    return warehouse.expose_staging_as_final(spark, f"{db}.final", f"{db}.staging")
+
+
+def run_sales_etl(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three sales aggregates and return the filter audit."""
+    run = run_dir(spark, "sales_etl")
+    return exports.write_sales_results(read_table(spark, root, "dealer_orders"), f"{run}/sales")
+
+
+def run_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise the run and write it, with a 20-row final-table preview, as Markdown."""
+    run = run_dir(spark, "run_report")
+    summary = reports.run_summary(raw_feed(spark, root), media_table(spark, root), staging_table(spark, root))
+    preview = analytics.preview_rows(final_table(spark, root))
+    reports.write_report(spark, reports.render_markdown(summary, preview), f"{run}/report")
+    return summary
+
+
+def run_validate_detections(spark: SparkSession, root: str) -> DataFrame:
+    return reports.validate_detections(spark, table_path(root, "detection_feed"))
+
+
+def run_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine table and return its (ingest_seq, detection_id, reason)."""
+    run = run_dir(spark, "reject_quarantine")
+    stored = exports.write_quarantine(feed_text(spark, root), f"{run}/quarantine")
+    return stored.select("ingest_seq", "detection_id", "reason")
+
+
+def run_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_summary(feed_text(spark, root), ledger(spark, root))
+
+
+def run_window_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Write window batches of the clean feed and list them from what was written."""
+    run = run_dir(spark, "window_batch_manifest")
+    rows = cleaning.clean_detections(feed_text(spark, root)).checkpoint(eager=True)
+    loading.write_window_batches(rows, f"{run}/batches", mode="overwrite")
+    return loading.batch_manifest(rows)
+
+
+def run_export_detections_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the final table as CSV and return it read back with its types."""
+    run = run_dir(spark, "export_detections_csv")
+    exports.export_detections_csv(final_table(spark, root), f"{run}/export", mode="overwrite")
+    return exports.read_detections_export(spark, f"{run}/export")
+
+
+def run_ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger as one row per id into a new version and return it."""
+    run = run_dir(spark, "ledger_compaction")
+    folder = exports.compact_ledger(spark, ledger(spark, root), f"{run}/ledger")
+    return spark.read.parquet(folder)

@@ -31,13 +31,26 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+# For a single machine writing to local disk: skip checksum side files, commit
+# task output directly and list many small folders with few tasks.  Cluster
+# file systems keep their own settings.
+LOCAL_DISK_CONF: dict[str, str] = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "framewise",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
+    conf = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
+        if master.startswith("local"):
+            conf.update(LOCAL_DISK_CONF)
+    for key, value in {**conf, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
