@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from framewise.operators import analytics, approx, audits, cleaning, sales, tracks
 from framewise.operators import frames as frame_ops
 from framewise.sources import media
+from framewise import schemas
 from framewise.plans import exports, loading, reports, warehouse
+from framewise.streaming import feeds
+from framewise.streaming import tables as stream_tables
 from framewise.session import read_table, run_dir, table_path
 from framewise.sources.detections import detection_text
 
@@ -343,3 +346,71 @@ def run_ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
     run = run_dir(spark, "ledger_compaction")
     folder = exports.compact_ledger(spark, ledger(spark, root), f"{run}/ledger")
     return spark.read.parquet(folder)
+
+
+# ---------------------------------------------------------------- streams
+
+def table_glob(root: str, name: str) -> str:
+    """A path pattern matching exactly one table file, usable as a stream source."""
+    path = table_path(root, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def run_stream_dedup_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed; keep each id's first arrival."""
+    run = run_dir(spark, "stream_dedup_feed")
+    feeds.dedup_feed(spark, table_glob(root, "detection_feed"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return feeds.read_batch_outputs(spark, f"{run}/out", schemas.RAW_TEXT_SCHEMA)
+
+
+def run_stream_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into staging, each id at most once; return the staged rows."""
+    run = run_dir(spark, "stream_incremental_load")
+    feeds.incremental_load_stream(
+        spark, table_glob(root, "detection_feed"), ledger(spark, root),
+        f"{run}/staging", f"{run}/ledger", f"{run}/checkpoint",
+    ).awaitTermination()
+    return loading.read_batches(spark, f"{run}/staging")
+
+
+def run_stream_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = run_dir(spark, "stream_class_counts")
+    keys = ["class_name"]
+    feeds.running_counts(spark, table_glob(root, "detection_feed"), keys, f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+    return feeds.current_counts(spark, f"{run}/counts", keys, schemas_of(CLASS_COUNTS))
+
+
+def run_stream_objects_by_window(spark: SparkSession, root: str) -> DataFrame:
+    run = run_dir(spark, "stream_objects_by_window")
+    keys = ["source_id", "batch_window_start", "batch_window_end"]
+    feeds.running_counts(spark, table_glob(root, "detection_feed"), keys, f"{run}/counts", f"{run}/checkpoint",
+                         video_only=True).awaitTermination()
+    return feeds.current_counts(spark, f"{run}/counts", keys, schemas_of(WINDOW_COUNTS))
+
+
+def run_stream_merge_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream staging rows into a final table that starts as the stored one."""
+    run, db = _workspace(spark, "stream_merge_latest")
+    warehouse.register_parquet(spark, f"{db}.final", table_path(root, "warehouse_objects"))
+    stream_tables.merge_stream(spark, table_glob(root, "stage_rows"), f"{db}.final", f"{run}/final",
+                               f"{run}/checkpoint").awaitTermination()
+    return spark.table(f"{db}.final")
+
+
+def run_stream_enrich_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream detector boxes through enrichment against the stored frames."""
+    run = run_dir(spark, "stream_enrich_boxes")
+    stream_tables.enrich_stream(spark, table_glob(root, "raw_boxes"), frames(spark, root), f"{run}/out",
+                                f"{run}/checkpoint", ingestion_date=FIXED_STAMP).awaitTermination()
+    return feeds.read_batch_outputs(spark, f"{run}/out", schemas.DETECTION_SCHEMA)
+
+
+CLASS_COUNTS = "class_name string, total_objects bigint"
+WINDOW_COUNTS = "source_id string, batch_window_start int, batch_window_end int, total_objects bigint"
+
+
+def schemas_of(ddl_text: str):
+    """Struct schema of a DDL column list."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(ddl_text)
