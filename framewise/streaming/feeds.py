@@ -4,10 +4,11 @@ The feed arrives in ``ingest_seq`` order, split into any number of
 micro-batches, with stops and restarts.  Results equal the batch jobs over the
 whole feed, whatever the split:
 
-* ``first_arrivals`` keeps, per detection_id, the copy with the lowest
-  ``ingest_seq`` and emits it exactly once, ever.  Keys are remembered in the
-  state store of the query's checkpoint, so they survive restarts; they never
-  expire, as the feed promises no bound on how late a copy can arrive.
+* ``first_arrival_updates`` is a native streaming aggregation keeping, per
+  detection_id, the copy with the lowest ``ingest_seq``.  Keys live in the
+  state store of the query's checkpoint, so they survive restarts, and never
+  expire, as the feed promises no bound on how late a copy can arrive.  An id
+  is passed on only in the micro-batch where it first appears.
 * Sinks are ``foreachBatch`` writes into folders named by the batch id,
   overwritten when Spark replays a batch after a failure, so a replay writes
   the same rows again instead of adding them twice.
@@ -15,21 +16,17 @@ whole feed, whatever the split:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from framewise.operators.cleaning import has_keys, passes_rules, typed_columns, with_windows
 from framewise.plans.loading import new_rows, write_window_batches
+from framewise.plans.storage import path_exists
 from framewise.schemas import CLEAN_COLUMNS, DETECTION_COLUMNS, RAW_TEXT_SCHEMA
-from framewise.session import ship_package
 from framewise.sources.detections import detection_text
 
-SEEN_STATE = "seen boolean"
+RAW_COLUMNS = ["ingest_seq"] + DETECTION_COLUMNS
 
 
 def feed_stream(spark: SparkSession, path: str, schema=RAW_TEXT_SCHEMA,
@@ -41,37 +38,56 @@ def feed_stream(spark: SparkSession, path: str, schema=RAW_TEXT_SCHEMA,
     return reader.parquet(path)
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    yield rows.loc[[rows["ingest_seq"].idxmin()]]
-
-
-def first_arrivals(stream: DataFrame, key_filter=None) -> DataFrame:
-    """Per detection_id, the lowest-ingest_seq row, emitted once across all batches.
+def first_arrival_updates(stream: DataFrame, key_filter=None) -> DataFrame:
+    """Streaming aggregation per detection_id: its lowest-ingest_seq row so far.
 
-    ``key_filter`` (a Column) restricts which rows take part; rows with a null
-    detection_id never do.
+    The state store keeps one row per id.  ``first_ts`` is the timestamp of
+    the micro-batch in which the id first appeared and ``batch_ts`` that of the
+    current one, so ``first_ts == batch_ts`` marks an id's first batch.  Rows
+    with a null detection_id, or failing ``key_filter``, never take part.
     """
-    ship_package(stream.sparkSession)
     rows = stream.filter(F.col("detection_id").isNotNull())
     if key_filter is not None:
         rows = rows.filter(key_filter)
-    return rows.groupBy("detection_id").applyInPandasWithState(
-        _first_copy,
-        outputStructType=rows.schema,
-        stateStructType=SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    ).select(*rows.columns)
-
-
-def clean_first_arrivals(stream: DataFrame) -> DataFrame:
-    """Cleaned detections of the stream: each id once, only if its first copy is valid."""
-    text = detection_text(stream)
-    firsts = first_arrivals(text, has_keys())
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    stamped = rows.select("detection_id", "ingest_seq", row.alias("_row"),
+                          F.current_timestamp().alias("_batch_ts"))
+    return stamped.groupBy("detection_id").agg(
+        F.min_by(F.col("_row"), F.col("ingest_seq")).alias("first"),
+        F.min("_batch_ts").alias("first_ts"),
+        F.max("_batch_ts").alias("batch_ts"),
+    )
+
+
+def new_arrivals(updates: DataFrame, columns: list[str]) -> DataFrame:
+    """From one micro-batch of updates, the first rows of ids first seen in it."""
+    return updates.filter(F.col("first_ts") == F.col("batch_ts")).select(
+        *[F.col(f"first.{c}").alias(c) for c in columns]
+    )
+
+
+def check_batch_clock(spark: SparkSession, updates: DataFrame, log_dir: str, batch_id: int) -> None:
+    """Record this batch's timestamp; fail if it does not follow the previous batch's.
+
+    First batches are told apart by timestamp, so two batches sharing one
+    could pass an id on twice; this turns that into an error instead.
+    """
+    ts = updates.agg(F.max("batch_ts").alias("ts")).first()["ts"]
+    if ts is None:
+        return
+    if batch_id > 0 and path_exists(spark, log_dir):
+        earlier = spark.read.parquet(log_dir).filter(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("ts").alias("ts")).first()["ts"]
+        if last is not None and last >= ts:
+            raise RuntimeError(f"micro-batch {batch_id} has timestamp {ts}, not after {last}")
+    spark.createDataFrame([(ts,)], "ts timestamp").write.mode("overwrite").parquet(
+        f"{log_dir}/batch_id={batch_id}"
+    )
+
+
+def clean_new_arrivals(updates: DataFrame) -> DataFrame:
+    """Cleaned detections of the ids first seen in a micro-batch (first copy must be valid)."""
+    firsts = new_arrivals(updates, RAW_COLUMNS)
     typed = firsts.select(*typed_columns()).filter(passes_rules())
     return with_windows(typed).select(*CLEAN_COLUMNS)
 
@@ -89,21 +105,31 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def _updates_sink(spark: SparkSession, checkpoint: str, handle):
+    """foreachBatch function: fix the batch once, check its clock, then handle it."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.checkpoint(eager=True)
+        check_batch_clock(spark, rows, f"{checkpoint}/batch_clock", batch_id)
+        handle(rows, batch_id)
+
+    return sink
+
+
 def dedup_feed(spark: SparkSession, source: str, output: str, checkpoint: str,
                files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream the feed's first arrival of each id, raw columns unchanged, into output."""
-    firsts = first_arrivals(feed_stream(spark, source, files_per_batch=files_per_batch))
+    updates = first_arrival_updates(feed_stream(spark, source, files_per_batch=files_per_batch))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        new_arrivals(rows, RAW_COLUMNS).write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
-    return _start(firsts, checkpoint, sink, available_now=available_now)
+    return _start(updates, checkpoint, _updates_sink(spark, checkpoint, handle),
+                  available_now=available_now, output_mode="update")
 
 
 def read_batch_outputs(spark: SparkSession, output: str, schema) -> DataFrame:
     """Rows written by a per-batch sink, without the batch folder column."""
-    from framewise.plans.storage import path_exists
-
     if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(output).select(*[f.name for f in schema.fields])
@@ -114,58 +140,54 @@ def incremental_load_stream(spark: SparkSession, source: str, ledger: DataFrame,
                             available_now: bool = True) -> StreamingQuery:
     """Load each id at most once into staging as feed files arrive; record loaded ids.
 
-    ``ledger`` is the ledger at start, joined to the stream as a static table.
-    Each micro-batch writes its window batches to ``load=stream-<batch id>`` of
-    staging and then its ids to the same name in the ledger folder.
+    ``ledger`` is the ledger at start.  Every id seen is remembered in the
+    query's state, loaded or not, so a later valid copy never loads an id whose
+    first copy failed.  Each micro-batch writes its window batches to
+    ``load=stream-<batch id>`` of staging, then its ids to the same name in the
+    ledger folder; a replayed batch overwrites both with the same rows.
     """
-    clean = clean_first_arrivals(feed_stream(spark, source, files_per_batch=files_per_batch))
-    fresh = new_rows(clean, ledger)
+    text = detection_text(feed_stream(spark, source, files_per_batch=files_per_batch))
+    updates = first_arrival_updates(text, has_keys())
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.checkpoint(eager=True)
-        if rows.isEmpty():
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        fresh = new_rows(clean_new_arrivals(rows), ledger).checkpoint(eager=True)
+        if fresh.isEmpty():
             return
         name = f"load=stream-{batch_id:012d}"
-        write_window_batches(rows, f"{staging_dir}/{name}", mode="overwrite")
-        rows.select("detection_id").write.mode("overwrite").parquet(f"{ledger_dir}/{name}")
+        write_window_batches(fresh, f"{staging_dir}/{name}", mode="overwrite")
+        fresh.select("detection_id").write.mode("overwrite").parquet(f"{ledger_dir}/{name}")
 
-    return _start(fresh, checkpoint, sink, available_now=available_now)
+    return _start(updates, checkpoint, _updates_sink(spark, checkpoint, handle),
+                  available_now=available_now, output_mode="update")
 
 
 def running_counts(spark: SparkSession, source: str, keys: list[str], output: str, checkpoint: str,
                    video_only: bool = False, files_per_batch: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
-    """Running detection counts per key over the cleaned stream (update mode).
+    """Running detection counts per key over the cleaned stream.
 
-    Each batch writes the groups whose count changed, tagged by batch id; the
-    current count of a group is its row from the latest batch.
+    Each micro-batch writes the counts of the ids it saw first, tagged by its
+    batch id; a group's running count is the sum over batches.  A replayed
+    batch overwrites its own partial counts, so nothing is counted twice.
     """
-    clean = clean_first_arrivals(feed_stream(spark, source, files_per_batch=files_per_batch))
-    if video_only:
-        clean = clean.filter(F.col("source_type") == "video")
-    counts = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_objects"))
+    text = detection_text(feed_stream(spark, source, files_per_batch=files_per_batch))
+    updates = first_arrival_updates(text, has_keys())
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        clean = clean_new_arrivals(rows)
+        if video_only:
+            clean = clean.filter(F.col("source_type") == "video")
+        partial = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_objects"))
+        partial.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
-    return _start(counts, checkpoint, sink, available_now=available_now, output_mode="update")
+    return _start(updates, checkpoint, _updates_sink(spark, checkpoint, handle),
+                  available_now=available_now, output_mode="update")
 
 
 def current_counts(spark: SparkSession, output: str, keys: list[str], schema) -> DataFrame:
-    """The latest count of every group written by ``running_counts``."""
-    from pyspark.sql import Window
-
-    from framewise.plans.storage import path_exists
-
+    """The running count of every group written by ``running_counts``."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(output)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        rows.withColumn("_n", F.row_number().over(latest))
-        .filter(F.col("_n") == 1)
-        .select(*[f.name for f in schema.fields])
-    )
-
-
-RAW_COLUMNS = ["ingest_seq"] + DETECTION_COLUMNS
+    summed = rows.groupBy(*keys).agg(F.sum("total_objects").cast("long").alias("total_objects"))
+    return summed.select(*[f.name for f in schema.fields])
