@@ -54,3 +54,26 @@ def enrich_stream(spark: SparkSession, boxes_source: str, frames: DataFrame, out
         )
 
     return _start(boxes, checkpoint, sink, available_now=available_now)
+
+
+def stream_detections(spark: SparkSession, frames_source: str, model_factory, output: str, checkpoint: str,
+                      every_n: int = 5, min_confidence: float = 0.35, ingestion_date: str | None = None,
+                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Sample, detect, enrich and append an unbounded feed of frames (for example a camera).
+
+    Frames arrive as Parquet files with the frame columns; detection runs in
+    the task holding each frame, and the Parquet file sink with its checkpoint
+    appends every detection exactly once across restarts.
+    """
+    from framewise.operators.detect import detect_objects, enrich_detected
+    from framewise.operators.frames import sample_frames
+    from framewise.schemas import FRAME_SCHEMA
+
+    reader = spark.readStream.schema(FRAME_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    frames = sample_frames(reader.parquet(frames_source), every_n)
+    rows = enrich_detected(detect_objects(frames, model_factory, min_confidence), ingestion_date)
+    w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start(output)
