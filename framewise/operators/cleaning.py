@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.identity import window_start, WINDOW_SECONDS
-from framewise.functions.parsing import to_double, to_flag, to_int
+from framewise.functions.parsing import (
+    double_of_parsed_sql,
+    flag_sql,
+    int_of_parsed_sql,
+    parse_number_sql,
+    quoted,
+)
 from framewise.schemas import (
     CLEAN_COLUMNS,
     DETECTION_COLUMNS,
@@ -42,21 +48,40 @@ def has_keys() -> Column:
     return cond
 
 
-def typed_columns() -> list[Column]:
-    """Coerced versions of the 33 contract columns, in contract order."""
+NUMERIC_COLUMNS = INT_COLUMNS + DOUBLE_COLUMNS
+
+
+def typed_exprs(prefix: str = "") -> list[str]:
+    """SQL for the coerced 33 contract columns, in contract order.
+
+    Numeric columns are read from ``_num_<name>``, the parsed double that
+    ``with_parsed_numbers`` adds once per column, so the number pattern is
+    matched once per value however often the result is used.
+    """
     out = []
     for c in DETECTION_COLUMNS:
         if c in INT_COLUMNS:
-            out.append(to_int(F.col(c)).alias(c))
+            expr = int_of_parsed_sql(quoted(f"_num_{c}"))
         elif c in DOUBLE_COLUMNS:
-            out.append(to_double(F.col(c)).alias(c))
+            expr = double_of_parsed_sql(quoted(f"_num_{c}"))
         elif c in FLAG_COLUMNS:
-            out.append(to_flag(F.col(c)).alias(c))
+            expr = flag_sql(quoted(c))
         else:
-            out.append(F.col(c).alias(c))
+            expr = quoted(c)
+        out.append(f"{expr} AS {quoted(prefix + c)}")
     return out
 
 
+def with_parsed_numbers(text: DataFrame) -> DataFrame:
+    """Add ``_num_<name>``: the double value of each numeric text column, or null."""
+    return text.selectExpr("*", *[f"{parse_number_sql(quoted(c))} AS {quoted('_num_' + c)}" for c in NUMERIC_COLUMNS])
+
+
+def typed(text: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Text rows coerced to the 33 contract types (plus any ``keep`` columns first)."""
+    return with_parsed_numbers(text).selectExpr(*[quoted(k) for k in keep or []], *typed_exprs())
+
+
 def passes_rules(df_typed_prefix: str = "") -> Column:
     """Confidence within [0, 1] and a box with positive extent in both axes."""
     p = df_typed_prefix
@@ -91,18 +116,10 @@ def first_copies(text: DataFrame) -> DataFrame:
 
 def clean_detections(text: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The 35 clean columns for raw text rows (``ingest_seq`` plus 33 text columns)."""
-    typed = first_copies(text).select(*typed_columns())
-    valid = typed.filter(passes_rules())
+    valid = typed(first_copies(text)).filter(passes_rules())
     return with_windows(valid, seconds).select(*CLEAN_COLUMNS)
 
 
-def clean_detections_with_seq(text: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """As clean_detections, keeping ingest_seq first (for ordered consumers)."""
-    typed = first_copies(text).select("ingest_seq", *typed_columns())
-    valid = typed.filter(passes_rules())
-    return with_windows(valid, seconds).select("ingest_seq", *CLEAN_COLUMNS)
-
-
 def tag_drop_reason(text: DataFrame) -> DataFrame:
     """Every raw row with ``drop_reason``: the first cleaning step that drops it.
 
@@ -112,14 +129,14 @@ def tag_drop_reason(text: DataFrame) -> DataFrame:
     keyed = text.filter(has_keys())
     firsts = keyed.groupBy("detection_id").agg(F.min("ingest_seq").alias("ingest_seq"))
     firsts = firsts.withColumn("_first", F.lit(True))
-    joined = text.join(firsts, ["detection_id", "ingest_seq"], "left")
-    typed = joined.select("*", *[c.alias(f"_t_{n}") for c, n in zip(typed_columns(), DETECTION_COLUMNS)])
+    joined = with_parsed_numbers(text.join(firsts, ["detection_id", "ingest_seq"], "left"))
+    checked = joined.selectExpr("ingest_seq", "_first", *[quoted(c) for c in DETECTION_COLUMNS], *typed_exprs("_t_"))
     reason = (
         F.when(~has_keys(), F.lit(REASON_MISSING_KEY))
         .when(F.col("_first").isNull(), F.lit(REASON_DUPLICATE))
         .when(~passes_rules("_t_"), F.lit(REASON_RULE))
     )
-    return typed.select("ingest_seq", *DETECTION_COLUMNS, reason.alias("drop_reason"))
+    return checked.select("ingest_seq", *DETECTION_COLUMNS, reason.alias("drop_reason"))
 
 
 def cleaning_funnel(text: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from framewise.functions.parsing import null_if_token
+from framewise.functions.parsing import null_if_token_sql, quoted
 from framewise.schemas import DETECTION_COLUMNS, require_columns
 
 
@@ -16,9 +16,9 @@ def detection_text(raw: DataFrame, seq_column: str = "ingest_seq") -> DataFrame:
     Extra columns are dropped; a missing contract column raises ValueError.
     """
     require_columns(raw.columns, DETECTION_COLUMNS + [seq_column], "detection feed")
-    cols = [F.col(seq_column).cast("long").alias("ingest_seq")]
-    cols += [null_if_token(F.col(c).cast("string")).alias(c) for c in DETECTION_COLUMNS]
-    return raw.select(*cols)
+    exprs = [f"CAST({quoted(seq_column)} AS BIGINT) AS ingest_seq"]
+    exprs += [f"{null_if_token_sql(f'CAST({quoted(c)} AS STRING)')} AS {quoted(c)}" for c in DETECTION_COLUMNS]
+    return raw.selectExpr(*exprs)
 
 
 def read_detections_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from framewise.operators.cleaning import has_keys, passes_rules, typed_columns, with_windows
+from framewise.operators.cleaning import has_keys, passes_rules, typed, with_windows
 from framewise.plans.loading import new_rows, write_window_batches
 from framewise.plans.storage import path_exists
 from framewise.schemas import CLEAN_COLUMNS, DETECTION_COLUMNS, RAW_TEXT_SCHEMA
@@ -88,8 +88,8 @@ def check_batch_clock(spark: SparkSession, updates: DataFrame, log_dir: str, bat
 def clean_new_arrivals(updates: DataFrame) -> DataFrame:
     """Cleaned detections of the ids first seen in a micro-batch (first copy must be valid)."""
     firsts = new_arrivals(updates, RAW_COLUMNS)
-    typed = firsts.select(*typed_columns()).filter(passes_rules())
-    return with_windows(typed).select(*CLEAN_COLUMNS)
+    valid = typed(firsts).filter(passes_rules())
+    return with_windows(valid).select(*CLEAN_COLUMNS)
 
 
 def _start(df: DataFrame, checkpoint: str, sink, name: str | None = None,
