@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -88,4 +87,3 @@ def test_camera_stream_appends_each_detection_once(spark, scratch):
     out = spark.read.parquet(f"{scratch}/out")
     assert sorted(r.frame_number for r in out.collect()) == [0, 5, 10]
     assert out.select("source_id").distinct().first()[0] == "camera_0"
-    assert pa is not None

@@ -11,11 +11,7 @@ from framewise.functions.color import nearest_color
 from framewise.functions.geometry import area_ratio, clamp_box, position_region
 from framewise.functions.identity import annotation_label, batch_name, detection_id, window_start
 from framewise.functions.parsing import to_double, to_flag, to_int
-from framewise.operators.frames import clamped, enrich_columns, region_means
-
-
-def one(spark, col, schema="x int"):
-    return spark.range(1).select(col.alias("v")).first()["v"]
+from framewise.operators.frames import region_means
 
 
 def test_window_of_reference_row(spark):
@@ -164,3 +160,21 @@ def test_zero_area_box_is_unknown(spark):
 
     row = box_mean_color(boxes, frames).first()
     assert (row.dominant_color_name, row.dom_r, row.dom_g, row.dom_b) == ("unknown", 0, 0, 0)
+
+
+def test_sql_text_rules_agree_with_column_rules(spark):
+    from framewise.functions.parsing import (
+        NULL_TOKENS, double_of_parsed_sql, flag_sql, int_of_parsed_sql, null_if_token, null_if_token_sql,
+        parse_number_sql, to_double, to_flag, to_int,
+    )
+
+    values = ["3.7", "-3.7", "x", "1d", None, "1e3", " 12", "0,87", "NaN", "inf", "2147483648", "2147483647.9",
+              "-2147483648.5", ".5", "5.", "+5", "1e400", "TRUE", "sí", "Yes", "y", " true"] + NULL_TOKENS
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    by_sql = df.selectExpr(
+        "t", f"{int_of_parsed_sql(parse_number_sql('t'))} AS i", f"{double_of_parsed_sql(parse_number_sql('t'))} AS d",
+        f"{flag_sql('t')} AS f", f"{null_if_token_sql('t')} AS n",
+    ).collect()
+    by_col = df.select("t", to_int(F.col("t")).alias("i"), to_double(F.col("t")).alias("d"),
+                       to_flag(F.col("t")).alias("f"), null_if_token(F.col("t")).alias("n")).collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_col]
