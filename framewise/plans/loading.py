@@ -47,22 +47,29 @@ def batch_folder_key() -> Column:
 
 
 HOT_BATCH_SHARE = 0.02
-HOT_BATCH_SPLITS = 64
+HOT_BATCH_ROWS = 2_000_000
 
 
 def spread_hot_keys(df: DataFrame, key: str, share: float = HOT_BATCH_SHARE,
-                    splits: int = HOT_BATCH_SPLITS) -> Column:
-    """A salt that splits keys holding more than ``share`` of the rows, else 0.
-
-    Hot keys come from a frequent-items pass, merged without a shuffle, whose
-    candidate list is bounded by 1/share; only their rows are spread, by a hash
-    of the row's id, over ``splits`` tasks.
+                    rows_per_split: int = HOT_BATCH_ROWS) -> Column:
+    """A salt that splits very large keys over several tasks, else 0.
+
+    A frequent-items pass (merged without a shuffle) proposes the keys that
+    may hold more than ``share`` of the rows; the list is bounded by
+    1/share.  Those candidates are counted exactly, and a key is split only
+    when it holds more than ``rows_per_split`` rows, into one part per
+    ``rows_per_split`` rows, by a hash of the row's id.
     """
-    hot = df.stat.freqItems([key], share).first()[0]
-    hot = [h for h in hot if h is not None]
-    if not hot:
+    candidates = [k for k in df.stat.freqItems([key], share).first()[0] if k is not None]
+    if not candidates:
+        return F.lit(0)
+    counts = df.filter(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()
+    parts = {r[key]: -(-r["n"] // rows_per_split) for r in counts if r["n"] > rows_per_split}
+    if not parts:
         return F.lit(0)
-    return F.when(F.col(key).isin(hot), F.pmod(F.xxhash64("detection_id"), F.lit(splits))).otherwise(F.lit(0))
+    mapping = F.create_map(*[x for k, n in parts.items() for x in (F.lit(k), F.lit(int(n)))])
+    n = mapping[F.col(key)]
+    return F.when(n.isNotNull(), F.pmod(F.xxhash64("detection_id"), n)).otherwise(F.lit(0))
 
 
 def write_window_batches(rows: DataFrame, folder: str, mode: str = "errorifexists",
@@ -71,8 +78,8 @@ def write_window_batches(rows: DataFrame, folder: str, mode: str = "errorifexist
 
     Rows are hash-partitioned on the batch key, so a batch is written by one
     task into one file, and tasks write in parallel however small the data.
-    A batch holding a large share of the rows is split over several tasks
-    (several files in its folder) instead of landing in one.
+    A batch with millions of rows is split over several tasks (several files
+    in its folder) instead of landing in one.
     """
     spark = rows.sparkSession
     keyed = rows.select(*CLEAN_COLUMNS, batch_folder_key().alias(BATCH_DIR_COLUMN))
@@ -179,3 +186,11 @@ def full_refresh(spark: SparkSession, text: DataFrame, staging_root: str, ledger
     write_window_batches(rows, f"{staging_dir}/load={version}")
     rows.select("detection_id").write.mode("errorifexists").parquet(f"{ledger_dir}/load={version}")
     return staging_dir, ledger_dir, rows
+
+
+def staging_inventory(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Files of a staging folder with their row counts (one row per file)."""
+    if not path_exists(spark, staging_dir):
+        return spark.createDataFrame([], "file string, rows bigint")
+    rows = csv_reader(spark).csv(staging_dir).select(F.col("_metadata.file_path").alias("file"))
+    return rows.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))

@@ -27,7 +27,11 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def create_tables(spark: SparkSession, database: str, root: str) -> DataFrame:
-    """Create the staging (CSV batches) and final (Parquet) tables if absent; list them."""
+    """Create the staging (CSV batches) and final (Parquet) tables if absent; list them.
+
+    Loads write batch folders under ``<root>/staging`` by path; run
+    ``REFRESH TABLE`` on the staging table afterwards so readers see them.
+    """
     create_database(spark, database, f"{root}/_db")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`staging` ({clean_ddl()}) USING csv "

@@ -47,3 +47,8 @@ def read_detections_csv(spark: SparkSession, path: str) -> DataFrame:
         "ingest_seq", F.col("_offset") + F.col("_pos") - F.col("_first_pos")
     )
     return numbered.drop("_file", "_block", "_pos", "_offset", "_first_pos")
+
+
+def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dealer order CSV with a header, inferring column types from the data."""
+    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
