@@ -52,7 +52,7 @@ NUMERIC_COLUMNS = INT_COLUMNS + DOUBLE_COLUMNS
 
 
 def typed_exprs(prefix: str = "") -> list[str]:
-    """SQL for the coerced 33 contract columns, in contract order.
+    """SQL for the coerced 33 detection columns, in column order.
 
     Numeric columns are read from ``_num_<name>``, the parsed double that
     ``with_parsed_numbers`` adds once per column, so the number pattern is
@@ -78,7 +78,7 @@ def with_parsed_numbers(text: DataFrame) -> DataFrame:
 
 
 def typed(text: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Text rows coerced to the 33 contract types (plus any ``keep`` columns first)."""
+    """Text rows coerced to the 33 stored types (plus any ``keep`` columns first)."""
     return with_parsed_numbers(text).selectExpr(*[quoted(k) for k in keep or []], *typed_exprs())
 
 

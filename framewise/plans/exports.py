@@ -20,7 +20,7 @@ EXPORT_OPTIONS: dict[str, str] = {
 
 
 def export_detections_csv(det: DataFrame, path: str, mode: str = "overwrite") -> bool:
-    """Write the 33 contract columns as CSV with a header line per file.
+    """Write the 33 detection columns as CSV with a header line per file.
 
     Fields holding commas, quotes or line breaks are quoted with doubled inner
     quotes; nulls are empty fields.  ``mode`` is 'overwrite' or 'append'.  An

@@ -1,4 +1,4 @@
--- The final table's 33 contract columns (DuckDB).
+-- The final table's 33 detection columns (DuckDB).
 SELECT detection_id, source_type, source_id, frame_number, local_object_id, class_id, class_name, confidence,
   x_min, y_min, x_max, y_max, width, height, area_pixels, frame_width, frame_height, bbox_area_ratio, center_x,
   center_y, center_x_norm, center_y_norm, position_region, dominant_color_name, dom_r, dom_g, dom_b, timestamp_sec,

@@ -1,10 +1,10 @@
-"""Column contracts for detections, frames, boxes and sales rows."""
+"""Column layouts for detections, frames, boxes and sales rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The 33 columns of one detection row, in contract order, with their stored types.
+# The 33 columns of one detection row, in column order, with their stored types.
 DETECTION_FIELDS: list[tuple[str, T.DataType]] = [
     ("detection_id", T.StringType()),
     ("source_type", T.StringType()),

@@ -1,4 +1,4 @@
-"""Raw detection feeds: CSV files or tables whose contract columns are text."""
+"""Raw detection feeds: CSV files or tables whose detection columns are text."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ from framewise.schemas import DETECTION_COLUMNS, require_columns
 
 
 def detection_text(raw: DataFrame, seq_column: str = "ingest_seq") -> DataFrame:
-    """Project a raw feed to ``ingest_seq`` plus the 33 contract columns as text.
+    """Project a raw feed to ``ingest_seq`` plus the 33 detection columns as text.
 
     Missing-value tokens become null; every other value is kept byte for byte.
-    Extra columns are dropped; a missing contract column raises ValueError.
+    Extra columns are dropped; a missing detection column raises ValueError.
     """
     require_columns(raw.columns, DETECTION_COLUMNS + [seq_column], "detection feed")
     exprs = [f"CAST({quoted(seq_column)} AS BIGINT) AS ingest_seq"]

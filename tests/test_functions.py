@@ -14,7 +14,7 @@ from framewise.functions.parsing import to_double, to_flag, to_int
 from framewise.operators.frames import region_means
 
 
-def test_window_of_reference_row(spark):
+def test_window_of_sample_row(spark):
     df = spark.createDataFrame([(12.4, "video")], "t double, s string")
     assert df.select(window_start(F.col("t"), F.col("s"))).first()[0] == 10
 
@@ -116,7 +116,7 @@ def test_region_means_reads_bgr_and_excludes_upper_bounds():
     assert np.isnan(r[1])
 
 
-def test_enriched_reference_record(spark):
+def test_enriched_sample_record(spark):
     """Black 200x100 frame, one box (10,20,60,80) of class person at 0.9 in an image."""
     boxes = spark.createDataFrame(
         [("image", "imagen_01.jpg", 0, 0.0, 200, 100, 1, 0, "person", 0.9, 10.0, 20.0, 60.0, 80.0)],
