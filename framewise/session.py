@@ -24,8 +24,9 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Frames are a few hundred KB each; keep Arrow batches bounded.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Frames run from a few hundred KB to several MB; bound Arrow batches by bytes.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
@@ -113,12 +114,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 _SHIPPED: set[str] = set()
 
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs with Arrow UDFs call this; the package is zipped on the driver and
-    handed to ``addPyFile``, which distributes it with the application.
+    handed to ``addPyFile``, which distributes it with the application.  As
+    these jobs move frames, Arrow batches are also capped at 64 MB when the
+    session sets no byte limit of its own.
     """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) in (None, "", str(2**31 - 1)):
+        spark.conf.set(ARROW_BATCH_BYTES, str(64 * 1024 * 1024))
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
