@@ -41,11 +41,28 @@ def ingestion_stamp(ts: Column | None = None) -> Column:
     return F.date_format(ts if ts is not None else F.current_timestamp(), STAMP_FORMAT)
 
 
-def parse_stamp(text: Column) -> Column:
-    """Timestamp (no time zone) of exact 'yyyy-MM-dd HH:mm:ss' text, else null."""
-    return F.when(text.rlike(STAMP_PATTERN), F.try_to_timestamp(text, F.lit(STAMP_FORMAT))).cast(
-        "timestamp_ntz"
-    )
+def valid_stamp(text: Column) -> Column:
+    """True for exact 'yyyy-MM-dd HH:mm:ss' text naming a real date and time."""
+    return text.rlike(STAMP_PATTERN) & F.try_to_timestamp(text, F.lit(STAMP_FORMAT)).isNotNull()
+
+
+def stamp_seconds(text: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a valid stamp read without time zone, else null.
+
+    Computed from the date and the clock digits, so the session time zone and
+    its daylight-saving changes play no part.
+    """
+    days = F.datediff(F.to_date(F.substring(text, 1, 10)), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.substring(text, 12, 2).cast("long") * 3600 + F.substring(text, 15, 2).cast("long") * 60
+             + F.substring(text, 18, 2).cast("long"))
+    return F.when(valid_stamp(text), days * 86400 + clock)
+
+
+def stamp_hour(text: Column) -> Column:
+    """The hour of a valid stamp as a timestamp without time zone, else null."""
+    parts = [F.substring(text, 1, 4), F.substring(text, 6, 2), F.substring(text, 9, 2), F.substring(text, 12, 2)]
+    ints = [p.cast("int") for p in parts]
+    return F.when(valid_stamp(text), F.make_timestamp_ntz(*ints, F.lit(0), F.lit(0)))
 
 
 def window_start(timestamp_sec: Column, source_type: Column,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.color import UNKNOWN_COLOR, nearest_color
 from framewise.functions.geometry import position_region
-from framewise.functions.identity import detection_id, parse_stamp
+from framewise.functions.identity import detection_id, stamp_hour, stamp_seconds
 from framewise.operators.ordered import max_before
 from framewise.schemas import DETECTION_COLUMNS
 
@@ -86,8 +86,7 @@ def duplicate_id_report(feed: DataFrame) -> DataFrame:
 def late_arrivals(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Rows whose stamp is more than ``late_after`` seconds older than an earlier arrival's."""
     stamped = feed.select("ingest_seq", "detection_id", "ingestion_date",
-                          parse_stamp(F.col("ingestion_date")).alias("_ts"))
-    stamped = stamped.withColumn("_sec", F.unix_seconds(F.col("_ts").cast("timestamp")))
+                          stamp_seconds(F.col("ingestion_date")).alias("_sec"))
     with_high = max_before(stamped, "ingest_seq", "_sec", "_high")
     lag = F.col("_high") - F.col("_sec")
     return with_high.filter(F.col("_sec").isNotNull() & (lag > late_after)).select(
@@ -97,9 +96,8 @@ def late_arrivals(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Data
 
 def ingestion_volume_by_hour(feed: DataFrame) -> DataFrame:
     """Rows and distinct ids per hour of the ingestion stamp."""
-    ts = parse_stamp(F.col("ingestion_date")).cast("timestamp")
     return (
-        feed.select(F.date_trunc("hour", ts).alias("hour"), "detection_id")
+        feed.select(stamp_hour(F.col("ingestion_date")).alias("hour"), "detection_id")
         .filter(F.col("hour").isNotNull())
         .groupBy("hour")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("detection_id").alias("distinct_ids"))
