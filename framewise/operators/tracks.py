@@ -101,7 +101,9 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two edge sets (each without duplicates) are equal, in one pass over both."""
+    both = a.withColumn("_a", F.lit(1)).join(b.withColumn("_b", F.lit(1)), ["src", "dst"], "full")
+    return both.filter(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -132,16 +132,18 @@ def recover_ledger(spark: SparkSession, staging_dir: str, ledger_dir: str) -> li
 
 
 def incremental_load(spark: SparkSession, text: DataFrame, staging_dir: str, ledger_dir: str,
-                     dry_run: bool = False, load_id: str | None = None) -> LoadResult:
+                     dry_run: bool = False, load_id: str | None = None,
+                     base_ledgers: list[str] | None = None) -> LoadResult:
     """Load the feed's new clean rows into staging and record their ids.
 
-    ``text`` is the raw feed as text (ingest_seq plus 33 columns).  A dry run
-    returns the rows it would load and writes nothing.
+    ``text`` is the raw feed as text (ingest_seq plus 33 columns).  The ledger
+    is ``ledger_dir`` (written here) plus any read-only ``base_ledgers``.  A
+    dry run returns the rows it would load and writes nothing.
     """
     load_id = load_id or new_id()
     if not dry_run:
         recover_ledger(spark, staging_dir, ledger_dir)
-    fresh = new_rows(clean_detections(text), read_ids(spark, ledger_dir))
+    fresh = new_rows(clean_detections(text), read_ids(spark, ledger_dir, base_ledgers))
     if dry_run:
         return LoadResult(load_id, fresh, False)
     fixed = fresh.checkpoint(eager=True)

@@ -263,8 +263,8 @@ def _workspace(spark: SparkSession, job: str) -> tuple[str, str]:
 def run_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Load new clean rows into an empty staging folder, starting from the given ledger."""
     run = run_dir(spark, "incremental_load")
-    ledger(spark, root).select("detection_id").write.parquet(f"{run}/ledger/load=initial")
-    result = loading.incremental_load(spark, feed_text(spark, root), f"{run}/staging", f"{run}/ledger")
+    result = loading.incremental_load(spark, feed_text(spark, root), f"{run}/staging", f"{run}/ledger",
+                                      base_ledgers=[table_path(root, "loaded_ids")])
     return result.rows
 
 

@@ -83,8 +83,18 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def read_ids(spark: SparkSession, path: str) -> DataFrame:
-    """A ledger folder of Parquet ``detection_id`` files; missing reads as empty."""
-    if not path_exists(spark, path):
+def read_ids(spark: SparkSession, path: str, base: list[str] | None = None) -> DataFrame:
+    """Ids of a ledger: its own folder of Parquet parts plus read-only base ledgers.
+
+    A missing ledger folder reads as empty; base ledgers (earlier id tables)
+    are read in place rather than copied.
+    """
+    parts = [spark.read.parquet(b).select("detection_id") for b in base or []]
+    if path_exists(spark, path):
+        parts.append(spark.read.option("recursiveFileLookup", "true").parquet(path).select("detection_id"))
+    if not parts:
         return spark.createDataFrame([], "detection_id string")
-    return spark.read.option("recursiveFileLookup", "true").parquet(path).select("detection_id")
+    ids = parts[0]
+    for p in parts[1:]:
+        ids = ids.unionByName(p)
+    return ids
