@@ -91,15 +91,54 @@ def latest_per_id(final: DataFrame, staging: DataFrame) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).select(*CLEAN_COLUMNS)
 
 
+UNIQUE_IDS = "framewise.unique_ids"
+
+
+def has_unique_ids(spark: SparkSession, name: str) -> bool:
+    """Whether the table is marked as holding each detection_id at most once."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_q(name)}").collect()}
+    return props.get(UNIQUE_IDS) == "true"
+
+
+def merge_into_unique(final: DataFrame, staging: DataFrame) -> DataFrame:
+    """Latest-wins merge when ``final`` already holds each id at most once.
+
+    Only final rows whose id occurs in staging compete; the rest pass through
+    an anti join that Spark can run map-side by broadcasting the staged ids
+    when their size allows, so the final table is scanned but not shuffled.
+    """
+    ids = staging.select(F.col("detection_id").alias("_id")).distinct()
+    key = F.col("detection_id").eqNullSafe(F.col("_id"))
+    untouched = final.join(ids, key, "left_anti").select(*CLEAN_COLUMNS)
+    touched = final.join(ids, key, "left_semi").select(*CLEAN_COLUMNS)
+    return untouched.unionByName(latest_per_id(touched, staging))
+
+
+def publish_merge(spark: SparkSession, final_name: str, staging: DataFrame, versions_root: str,
+                  version: str | None = None) -> None:
+    """Write the merge of ``staging`` into the final table as a new version and switch to it.
+
+    A final table this job published holds each id once and is marked so; its
+    next merge touches only the ids being staged.  Any other final table (for
+    example one loaded without deduplication) is ranked in full.
+    """
+    final = spark.table(final_name)
+    if has_unique_ids(spark, final_name):
+        merged = merge_into_unique(final, staging)
+    else:
+        merged = latest_per_id(final, staging)
+    path = f"{versions_root.rstrip('/')}/v-{version or new_id()}"
+    merged.write.mode("errorifexists").parquet(path)
+    repoint(spark, final_name, path)
+    spark.sql(f"ALTER TABLE {_q(final_name)} SET TBLPROPERTIES ('{UNIQUE_IDS}' = 'true')")
+
+
 def merge_latest(spark: SparkSession, final_name: str, staging_name: str, versions_root: str) -> DataFrame:
     """Publish latest-wins merged rows as a new version of the final table.
 
     Staging is read, never changed.  Returns the final table as now published.
     """
-    merged = latest_per_id(spark.table(final_name), spark.table(staging_name))
-    path = f"{versions_root.rstrip('/')}/v-{new_id()}"
-    merged.write.mode("errorifexists").parquet(path)
-    repoint(spark, final_name, path)
+    publish_merge(spark, final_name, spark.table(staging_name), versions_root)
     return spark.table(final_name)
 
 

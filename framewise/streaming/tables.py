@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framewise.operators.frames import enrich_boxes
 from framewise.plans.storage import new_id
-from framewise.plans.warehouse import latest_per_id, repoint
+from framewise.plans.warehouse import publish_merge
 from framewise.schemas import CLEAN_SCHEMA
 from framewise.streaming.feeds import _start, batch_folder
 
@@ -31,10 +31,7 @@ def merge_stream(spark: SparkSession, staging_source: str, final_name: str, vers
         rows = batch.checkpoint(eager=True)
         if rows.isEmpty():
             return
-        merged = latest_per_id(spark.table(final_name), rows)
-        path = f"{versions_root.rstrip('/')}/v-{batch_id:012d}-{new_id()}"
-        merged.write.mode("errorifexists").parquet(path)
-        repoint(spark, final_name, path)
+        publish_merge(spark, final_name, rows, versions_root, version=f"{batch_id:012d}-{new_id()}")
 
     return _start(staged, checkpoint, sink, available_now=available_now)
 

@@ -191,3 +191,23 @@ def test_sales_job_requires_columns_and_writes_three_results(spark, small_dir, s
     assert audit.rows_read - audit.rows_kept == audit.rows_discarded
     for name in ("sales_by_product", "sales_by_country_year", "sales_by_dealsize"):
         assert spark.read.parquet(f"{scratch}/sales/{name}").count() > 0
+
+
+def test_merge_into_published_table_touches_only_staged_ids(spark, odd_dir, scratch):
+    from framewise.plans.warehouse import has_unique_ids, latest_per_id
+
+    db = _db(spark, scratch)
+    final_path = f"{odd_dir}/warehouse_objects.parquet"
+    staged = spark.read.parquet(f"{odd_dir}/stage_rows.parquet")
+    first, second = staged.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(f"{scratch}/s1")
+    second.write.parquet(f"{scratch}/s2")
+    warehouse.register_parquet(spark, f"{db}.final", final_path)
+    assert not has_unique_ids(spark, f"{db}.final")
+    warehouse.register_parquet(spark, f"{db}.one", f"{scratch}/s1")
+    warehouse.register_parquet(spark, f"{db}.two", f"{scratch}/s2")
+    warehouse.merge_latest(spark, f"{db}.final", f"{db}.one", f"{scratch}/final")
+    assert has_unique_ids(spark, f"{db}.final")
+    got = warehouse.merge_latest(spark, f"{db}.final", f"{db}.two", f"{scratch}/final")
+    want = latest_per_id(spark.read.parquet(final_path), staged)
+    assert_same_rows(got.select("detection_id", "ingestion_date"), want.select("detection_id", "ingestion_date"))

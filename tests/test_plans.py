@@ -52,3 +52,15 @@ def test_geometry_and_cleaning_use_no_python(spark, small_dir):
                q.run_annotation_labels(spark, small_dir), q.run_class_cooccurrence(spark, small_dir)):
         text = formatted(df)
         assert "EvalPython" not in text
+
+
+def test_merge_into_published_table_does_not_shuffle_final_rows(spark, small_dir):
+    from framewise.plans.warehouse import merge_into_unique
+
+    final = spark.read.parquet(f"{small_dir}/warehouse_objects.parquet")
+    staged = spark.read.parquet(f"{small_dir}/stage_rows.parquet")
+    text = formatted(merge_into_unique(final, staged))
+    assert "BroadcastHashJoin LeftAnti" in text
+    head = text.split("\n\n")[0]
+    anti = head.split("BroadcastHashJoin LeftAnti")[1].split("\n")[1]
+    assert "Scan parquet" in anti
