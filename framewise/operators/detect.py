@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framewise.functions.identity import annotation_label
-from framewise.operators.frames import DEFAULT_EVERY_N, DEFAULT_MIN_CONFIDENCE, enrich_columns, _named
+from framewise.operators.frames import DEFAULT_EVERY_N, DEFAULT_MIN_CONFIDENCE, color_columns, enrich_columns
 from framewise.schemas import FRAME_SCHEMA
 from framewise.session import ship_package
 
@@ -106,7 +106,7 @@ def enrich_detected(detected: DataFrame, ingestion_date: str | None = None) -> D
         "*",
         box_size(F.col("x_min"), F.col("x_max")).alias("width"),
         box_size(F.col("y_min"), F.col("y_max")).alias("height"),
-        *_named(F.col("mean_r"), F.col("mean_g"), F.col("mean_b"), has_mean),
+        *color_columns(F.col("mean_r"), F.col("mean_g"), F.col("mean_b"), has_mean),
     )
     return named.select(*enrich_columns(stamp))
 

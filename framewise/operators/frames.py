@@ -142,7 +142,8 @@ def clamped(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _named(r: Column, g: Column, b: Column, has_mean: Column) -> list[Column]:
+def color_columns(r: Column, g: Column, b: Column, has_mean: Column) -> list[Column]:
+    """dominant_color_name, dom_r, dom_g, dom_b from unrounded mean channels (half to even)."""
     rr, gg, bb = F.rint(r).cast("int"), F.rint(g).cast("int"), F.rint(b).cast("int")
     return [
         F.when(has_mean, nearest_color(rr, gg, bb)).otherwise(F.lit(UNKNOWN_COLOR)).alias("dominant_color_name"),
@@ -173,10 +174,10 @@ def with_box_color(boxes: DataFrame, frames: DataFrame) -> DataFrame:
                               F.col("m.g").alias("g"), F.col("m.b").alias("b")))
     )
     has_mean = F.col("r").isNotNull() & ~F.isnan(F.col("r"))
-    colored = exploded.select("box.*", *_named(F.col("r"), F.col("g"), F.col("b"), has_mean))
+    colored = exploded.select("box.*", *color_columns(F.col("r"), F.col("g"), F.col("b"), has_mean))
     frame_keys = frames.select(*FRAME_OF_BOX)
     orphans = boxes.join(frame_keys, FRAME_OF_BOX, "left_anti").select(
-        *cols, *_named(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(False))
+        *cols, *color_columns(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(False))
     )
     return colored.unionByName(orphans)
 

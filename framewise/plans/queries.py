@@ -411,6 +411,6 @@ WINDOW_COUNTS = "source_id string, batch_window_start int, batch_window_end int,
 
 def schemas_of(ddl_text: str):
     """Struct schema of a DDL column list."""
-    from pyspark.sql.types import _parse_datatype_string
+    from pyspark.sql.types import StructType
 
-    return _parse_datatype_string(ddl_text)
+    return StructType.fromDDL(ddl_text)

@@ -91,12 +91,12 @@ def test_running_counts_with_restart_equal_batch(spark, odd_dir, scratch):
     feeds.running_counts(spark, landing, ["class_name"], f"{scratch}/c", f"{scratch}/ckc",
                          files_per_batch=1).awaitTermination()
     window_schema = "source_id string, batch_window_start int, batch_window_end int, total_objects bigint"
-    from pyspark.sql.types import _parse_datatype_string
+    from pyspark.sql.types import StructType
 
-    got_w = feeds.current_counts(spark, f"{scratch}/w", keys, _parse_datatype_string(window_schema))
+    got_w = feeds.current_counts(spark, f"{scratch}/w", keys, StructType.fromDDL(window_schema))
     assert_same_rows(got_w, analytics.objects_by_window(clean))
     got_c = feeds.current_counts(spark, f"{scratch}/c", ["class_name"],
-                                 _parse_datatype_string("class_name string, total_objects bigint"))
+                                 StructType.fromDDL("class_name string, total_objects bigint"))
     assert_same_rows(got_c, analytics.objects_by_class(clean))
 
 
