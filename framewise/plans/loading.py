@@ -168,7 +168,11 @@ def load_summary(text: DataFrame, ledger_ids: DataFrame) -> DataFrame:
         F.count_distinct(key).alias("batches"),
     )
     read = text.agg(F.count(F.lit(1)).alias("rows_read"))
-    both = read.withColumn("_k", F.lit(1)).join(counts.withColumn("_k", F.lit(1)), "_k")
+    # Two one-row results put side by side with a union and one aggregate, not a join.
+    none = F.lit(None).cast("long")
+    both = read.select("rows_read", none.alias("valid"), none.alias("already_loaded"), none.alias("batches")).unionByName(
+        counts.select(none.alias("rows_read"), "valid", "already_loaded", "batches")
+    ).agg(*[F.max(c).alias(c) for c in ("rows_read", "valid", "already_loaded", "batches")])
     return both.select(
         "rows_read", "valid", "already_loaded",
         (F.col("valid") - F.col("already_loaded")).alias("new_rows"), "batches",
