@@ -74,3 +74,29 @@ def test_only_very_large_batches_are_split(spark):
     assert by_key["hot"] > 1 and by_key["hot"] <= 5
     assert all(n == 1 for k, n in by_key.items() if k != "hot")
     assert df.select(spread_hot_keys(df, "batch", share=0.2, rows_per_split=1000).alias("s")).distinct().count() == 1
+
+
+def test_media_folder_listing_and_decoding(spark, scratch):
+    from framewise.sources.media import decode_images, read_media_folder, scan_media
+    from test_pixels import _png
+
+    images, videos = f"{scratch}/media/images", f"{scratch}/media/videos"
+    os.makedirs(f"{images}/nested")
+    os.makedirs(videos)
+    png = _png(2, 1, 2, [bytes([1, 2, 3, 4, 5, 6])], [0])
+    # Made-up media files: a PNG under a .JPG name, a corrupt image, a text note and a nested image.
+    for name, data in [("a.JPG", png), ("broken.png", b"\x89PNG not really"), ("notes.txt", b"hello"),
+                       ("nested/b.png", png)]:
+        with open(f"{images}/{name}", "wb") as f:
+            f.write(data)
+    with open(f"{videos}/clip.MKV", "wb") as f:
+        f.write(b"opaque")
+    listing = read_media_folder(spark, f"{scratch}/media", recursive=True)
+    scanned = scan_media(listing, image_dir=f"file:{images}", video_dir=f"file:{videos}")
+    kinds = {r.path.rsplit("/", 1)[-1]: r.source_type for r in scanned.collect()}
+    assert kinds == {"a.JPG": "image", "broken.png": "image", "clip.MKV": "video"}
+    frames = decode_images(scan_media(listing, image_dir=f"file:{images}", video_dir=f"file:{videos}",
+                                      keep_content=True)).collect()
+    assert [(r.source_path.rsplit("/", 1)[-1], r.frame_width, r.frame_height, bytes(r.pixels)) for r in frames] == [
+        ("a.JPG", 2, 1, bytes([3, 2, 1, 6, 5, 4]))]
+    assert read_media_folder(spark, f"{scratch}/missing").count() == 0
