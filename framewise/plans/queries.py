@@ -342,10 +342,12 @@ def run_export_detections_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Write the ledger as one row per id into a new version and return it."""
-    run = run_dir(spark, "ledger_compaction")
-    folder = exports.compact_ledger(spark, ledger(spark, root), f"{run}/ledger")
-    return spark.read.parquet(folder)
+    """Rewrite the ledger as one row per id and switch the ledger table once the copy is complete."""
+    run, db = _workspace(spark, "ledger_compaction")
+    warehouse.register_parquet(spark, f"{db}.ledger", table_path(root, "loaded_ids"))
+    folder = exports.compact_ledger(spark, spark.table(f"{db}.ledger"), f"{run}/ledger")
+    warehouse.repoint(spark, f"{db}.ledger", folder)
+    return spark.table(f"{db}.ledger")
 
 
 # ---------------------------------------------------------------- streams
