@@ -45,13 +45,18 @@ def confident(boxes: DataFrame, min_confidence: float = DEFAULT_MIN_CONFIDENCE)
     return boxes.filter(F.col("confidence") >= F.lit(min_confidence))
 
 
-def number_boxes(boxes: DataFrame) -> DataFrame:
-    """local_object_id = rank - 1 within a frame, by confidence descending, then corners and class."""
-    frame = Window.partitionBy("source_type", "source_path", "frame_number").orderBy(
-        F.desc("confidence"), "x1", "y1", "x2", "y2", "class_id"
-    )
-    numbered = boxes.withColumn("local_object_id", (F.row_number().over(frame) - 1).cast("int"))
-    return numbered.select(*BOX_COLUMNS)
+def number_boxes(boxes: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """local_object_id = rank - 1 within a frame, by confidence descending, then corners and class.
+
+    A frame with very many boxes is numbered across several tasks
+    (``row_numbers``); ``hot_rows`` sets what counts as very many.
+    """
+    from framewise.operators.ordered import HOT_GROUP_ROWS, row_numbers
+
+    order = [F.desc("confidence"), F.asc("x1"), F.asc("y1"), F.asc("x2"), F.asc("y2"), F.asc("class_id")]
+    ranked = row_numbers(boxes, ["source_type", "source_path", "frame_number"], order, "_rank",
+                         min_rows=hot_rows or HOT_GROUP_ROWS)
+    return ranked.withColumn("local_object_id", (F.col("_rank") - 1).cast("int")).select(*BOX_COLUMNS)
 
 
 def detections_per_source(frames: DataFrame, boxes: DataFrame, every_n: int = DEFAULT_EVERY_N,

@@ -46,3 +46,55 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     joined = local.join(F.broadcast(prefix), "_block", "left")
     best = F.greatest(F.col("_local"), F.col("_prefix"))
     return joined.withColumn(out_col, best).drop("_block", "_local", "_prefix")
+
+
+HOT_GROUP_SHARE = 0.05
+HOT_GROUP_ROWS = 1_000_000
+
+
+def hot_groups(df: DataFrame, group_cols: list[str], share: float = HOT_GROUP_SHARE,
+               min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """Groups holding more than ``min_rows`` rows, as a small DataFrame of their keys (or None).
+
+    Candidates come from a frequent-items pass (at most about 1/share of
+    them) and are recounted exactly.
+    """
+    key = F.to_json(F.struct(*[F.col(c) for c in group_cols]))
+    keyed = df.select(key.alias("_g"))
+    candidates = [k for k in keyed.stat.freqItems(["_g"], share).first()[0] if k is not None]
+    if not candidates:
+        return None
+    counts = keyed.filter(F.col("_g").isin(candidates)).groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
+    big = [r["_g"] for r in counts.filter(F.col("n") > min_rows).collect()]
+    if not big:
+        return None
+    return df.sparkSession.createDataFrame([(g,) for g in big], "_g string")
+
+
+def row_numbers(df: DataFrame, group_cols: list[str], order: list[Column], out_col: str,
+                share: float = HOT_GROUP_SHARE, min_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add ``out_col``: 1-based position of each row within its group in ``order``.
+
+    Ordinary groups use one window.  Groups with more than ``min_rows`` rows
+    are range-partitioned on (group, order) so their rows spread over many
+    tasks; each task numbers its slice and adds the rows of the group held by
+    earlier slices, taken from a table with one row per (group, slice).
+    """
+    hot = hot_groups(df, group_cols, share, min_rows)
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    if hot is None:
+        return df.withColumn(out_col, F.row_number().over(w))
+    key = F.to_json(F.struct(*[F.col(c) for c in group_cols]))
+    tagged = df.withColumn("_g", key)
+    # The hot key list is bounded by 1/share, so it is safe to broadcast.
+    cold = tagged.join(F.broadcast(hot), "_g", "left_anti").withColumn(out_col, F.row_number().over(w))
+    big = tagged.join(F.broadcast(hot), "_g", "left_semi")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = big.repartitionByRange(n, F.col("_g"), *order).withColumn("_slice", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_g", "_slice").orderBy(*order)))
+    sizes = local.groupBy("_g", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_g").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    ranked = local.join(offsets, ["_g", "_slice"]).withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
+    cols = df.columns + [out_col]
+    return cold.select(*cols).unionByName(ranked.select(*cols))

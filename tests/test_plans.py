@@ -64,3 +64,26 @@ def test_merge_into_published_table_does_not_shuffle_final_rows(spark, small_dir
     head = text.split("\n\n")[0]
     anti = head.split("BroadcastHashJoin LeftAnti")[1].split("\n")[1]
     assert "Scan parquet" in anti
+
+
+def test_hot_frames_are_numbered_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from framewise.operators.frames import number_boxes
+
+    # Made-up boxes: one frame holds most rows, with tied confidences and repeated rows.
+    rows = [("video", "hot.mp4", 0, 30.0, 64, 48, 0, i % 3, "car", round((i * 37 % 100) / 100, 2),
+             float(i % 7), float(i % 5), 10.0, 10.0) for i in range(600)]
+    rows += [("video", "hot.mp4", 0, 30.0, 64, 48, 0, 1, "car", 0.5, 1.0, 1.0, 10.0, 10.0)] * 3
+    rows += [("image", f"img{k}.png", 0, 0.0, 64, 48, 0, 1, "cup", 0.1 * j, 0.0, 0.0, 5.0, 5.0)
+             for k in range(5) for j in range(4)]
+    schema = ("source_type string, source_path string, frame_number int, fps double, frame_width int, "
+              "frame_height int, local_object_id int, class_id int, class_name string, confidence double, "
+              "x1 double, y1 double, x2 double, y2 double")
+    boxes = spark.createDataFrame(rows, schema)
+    split = number_boxes(boxes, hot_rows=100)
+    plain = number_boxes(boxes, hot_rows=10**9)
+    key = ["source_path", "local_object_id", "confidence", "x1", "y1", "class_id"]
+    assert sorted(map(tuple, split.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
+    hot = split.filter(F.col("source_path") == "hot.mp4").select("local_object_id").collect()
+    assert sorted(r[0] for r in hot) == list(range(603))
