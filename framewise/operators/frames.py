@@ -31,6 +31,7 @@ DEFAULT_EVERY_N = 5
 DEFAULT_MIN_CONFIDENCE = 0.35
 DEFAULT_THRESHOLDS = [0.25, 0.35, 0.5, 0.75, 0.9]
 FRAME_OF_BOX = ["source_path", "frame_number"]
+HOT_FRAME_BOXES = 10_000
 
 
 def sample_frames(frames: DataFrame, every_n: int = DEFAULT_EVERY_N) -> DataFrame:
@@ -163,9 +164,21 @@ def with_box_color(boxes: DataFrame, frames: DataFrame) -> DataFrame:
 
     Boxes without a frame, or with an empty clamped region, are 'unknown', 0, 0, 0.
     """
+    from framewise.operators.ordered import group_key, hot_group_sizes
+
     ship_package(boxes.sparkSession)
     cols = boxes.columns
-    per_frame = boxes.groupBy(*FRAME_OF_BOX).agg(F.collect_list(F.struct(*cols)).alias("boxes"))
+    # A frame holds at most the detector's box limit; should one hold far more,
+    # its boxes are split into several arrays, each meeting the frame once.
+    hot = hot_group_sizes(boxes, FRAME_OF_BOX, min_rows=HOT_FRAME_BOXES)
+    part = F.lit(0)
+    if hot:
+        parts = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(-(-n // HOT_FRAME_BOXES)))])
+        n_parts = parts[group_key(FRAME_OF_BOX)]
+        part = F.when(n_parts.isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), n_parts)).otherwise(0)
+    per_frame = boxes.groupBy(*FRAME_OF_BOX, part.alias("_part")).agg(
+        F.collect_list(F.struct(*cols)).alias("boxes")
+    ).drop("_part")
     pix = frames.select(*FRAME_OF_BOX, F.col("frame_width").alias("_w"),
                         F.col("frame_height").alias("_h"), "pixels")
     matched = per_frame.join(pix, FRAME_OF_BOX, "inner")

@@ -52,20 +52,30 @@ HOT_GROUP_SHARE = 0.05
 HOT_GROUP_ROWS = 1_000_000
 
 
-def hot_groups(df: DataFrame, group_cols: list[str], share: float = HOT_GROUP_SHARE,
-               min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
-    """Groups holding more than ``min_rows`` rows, as a small DataFrame of their keys (or None).
+def group_key(group_cols: list[str]) -> Column:
+    """One text key for a group, exact and null-safe (JSON of the group columns)."""
+    return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
+
+
+def hot_group_sizes(df: DataFrame, group_cols: list[str], share: float = HOT_GROUP_SHARE,
+                    min_rows: int = HOT_GROUP_ROWS) -> dict[str, int]:
+    """Row counts of the groups holding more than ``min_rows`` rows, by ``group_key``.
 
     Candidates come from a frequent-items pass (at most about 1/share of
-    them) and are recounted exactly.
+    them, merged without a shuffle) and are recounted exactly.
     """
-    key = F.to_json(F.struct(*[F.col(c) for c in group_cols]))
-    keyed = df.select(key.alias("_g"))
+    keyed = df.select(group_key(group_cols).alias("_g"))
     candidates = [k for k in keyed.stat.freqItems(["_g"], share).first()[0] if k is not None]
     if not candidates:
-        return None
+        return {}
     counts = keyed.filter(F.col("_g").isin(candidates)).groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
-    big = [r["_g"] for r in counts.filter(F.col("n") > min_rows).collect()]
+    return {r["_g"]: r["n"] for r in counts.filter(F.col("n") > min_rows).collect()}
+
+
+def hot_groups(df: DataFrame, group_cols: list[str], share: float = HOT_GROUP_SHARE,
+               min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """Groups holding more than ``min_rows`` rows, as a small DataFrame of their keys (or None)."""
+    big = hot_group_sizes(df, group_cols, share, min_rows)
     if not big:
         return None
     return df.sparkSession.createDataFrame([(g,) for g in big], "_g string")
@@ -84,8 +94,7 @@ def row_numbers(df: DataFrame, group_cols: list[str], order: list[Column], out_c
     w = Window.partitionBy(*group_cols).orderBy(*order)
     if hot is None:
         return df.withColumn(out_col, F.row_number().over(w))
-    key = F.to_json(F.struct(*[F.col(c) for c in group_cols]))
-    tagged = df.withColumn("_g", key)
+    tagged = df.withColumn("_g", group_key(group_cols))
     # The hot key list is bounded by 1/share, so it is safe to broadcast.
     cold = tagged.join(F.broadcast(hot), "_g", "left_anti").withColumn(out_col, F.row_number().over(w))
     big = tagged.join(F.broadcast(hot), "_g", "left_semi")

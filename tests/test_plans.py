@@ -87,3 +87,22 @@ def test_hot_frames_are_numbered_across_tasks(spark):
     assert sorted(map(tuple, split.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
     hot = split.filter(F.col("source_path") == "hot.mp4").select("local_object_id").collect()
     assert sorted(r[0] for r in hot) == list(range(603))
+
+
+def test_frames_with_very_many_boxes_are_split(spark, monkeypatch):
+    import framewise.operators.frames as frames_mod
+
+    # Made-up frame with 300 boxes over a flat grey image; the split limit is lowered to 50.
+    monkeypatch.setattr(frames_mod, "HOT_FRAME_BOXES", 50)
+    boxes = spark.createDataFrame(
+        [("video", "v.mp4", 0, 30.0, 32, 32, i, 0, "person", 0.9, float(i % 30), 0.0, float(i % 30) + 2, 2.0)
+         for i in range(300)],
+        "source_type string, source_path string, frame_number int, fps double, frame_width int, "
+        "frame_height int, local_object_id int, class_id int, class_name string, confidence double, "
+        "x1 double, y1 double, x2 double, y2 double")
+    frames = spark.createDataFrame([("video", "v.mp4", 0, 30.0, 32, 32, bytes([128]) * (32 * 32 * 3))],
+                                   "source_type string, source_path string, frame_number int, fps double, "
+                                   "frame_width int, frame_height int, pixels binary")
+    rows = frames_mod.box_mean_color(boxes, frames).collect()
+    assert len(rows) == 300
+    assert {(r.dominant_color_name, r.dom_r) for r in rows} == {("gray", 128)}
