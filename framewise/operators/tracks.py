@@ -21,7 +21,7 @@ Scale notes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.session import cut_lineage
@@ -56,17 +56,44 @@ def frame_successors(rows: DataFrame, bucket: int = FRAME_BUCKET) -> DataFrame:
     ).filter(F.col("next_frame").isNotNull())
 
 
+def _scale(size: Column) -> Column:
+    """ceil(log2(size)) for a positive whole size, kept clear of rounding at powers of two."""
+    return (F.floor(F.log2(size.cast("double") - F.lit(0.5))) + F.lit(1)).cast("int")
+
+
 def track_links(rows: DataFrame, min_iou: float = MIN_IOU) -> DataFrame:
-    """Edges (a, b) between ids whose boxes in adjacent frames overlap enough."""
-    boxes = rows.select("detection_id", *TRACK_COLUMNS).distinct()
-    succ = frame_successors(boxes)
-    left = boxes.join(succ, ["source_id", "frame_number"])
+    """Edges (a, b) between ids whose boxes in adjacent frames overlap enough.
+
+    IoU >= 0.5 means the intersection covers at least half of each box along
+    each axis, so each box's centre lies inside the other and their widths and
+    heights are within a factor of 2.  Candidate pairs therefore meet on a
+    grid: a next-frame box is indexed at its own power-of-two scale (at most
+    2 x 2 cells), and a box probes with its centre at that scale and the two
+    around it.  Only spatially close boxes of one class in adjacent frames are
+    paired, never every pair in a crowded frame.
+    """
+    all_boxes = rows.select("detection_id", *TRACK_COLUMNS).distinct()
+    succ = frame_successors(all_boxes)
+    width, height = F.col("x_max") - F.col("x_min"), F.col("y_max") - F.col("y_min")
+    boxes = all_boxes.filter((width > 0) & (height > 0)).withColumn(
+        "_level", _scale(F.greatest(width, height))
+    )
+    left = boxes.join(succ, ["source_id", "frame_number"]).withColumn(
+        "_lvl", F.explode(F.array(F.col("_level") - 1, F.col("_level"), F.col("_level") + 1))
+    ).filter(F.col("_lvl") >= 0)
+    cell = F.pow(F.lit(2.0), F.col("_lvl"))
+    left = left.withColumn("_cx", F.floor((F.col("x_min") + F.col("x_max")) / (F.lit(2.0) * cell))).withColumn(
+        "_cy", F.floor((F.col("y_min") + F.col("y_max")) / (F.lit(2.0) * cell))
+    )
+    b_cell = F.pow(F.lit(2.0), F.col("_level"))
     right = boxes.select(
         F.col("detection_id").alias("b_id"), "source_id", "class_name",
-        F.col("frame_number").alias("next_frame"),
+        F.col("frame_number").alias("next_frame"), F.col("_level").alias("_lvl"),
         *[F.col(c).alias(f"b_{c}") for c in ["x_min", "y_min", "x_max", "y_max"]],
-    )
-    pairs = left.join(right, ["source_id", "class_name", "next_frame"])
+        F.explode(F.sequence(F.floor(F.col("x_min") / b_cell), F.floor(F.col("x_max") / b_cell))).alias("_cx"),
+        F.sequence(F.floor(F.col("y_min") / b_cell), F.floor(F.col("y_max") / b_cell)).alias("_cys"),
+    ).withColumn("_cy", F.explode("_cys")).drop("_cys")
+    pairs = left.join(right, ["source_id", "class_name", "next_frame", "_lvl", "_cx", "_cy"])
     c = F.col
     iw = F.greatest(F.lit(0), F.least(c("x_max"), c("b_x_max")) - F.greatest(c("x_min"), c("b_x_min"))).cast("long")
     ih = F.greatest(F.lit(0), F.least(c("y_max"), c("b_y_max")) - F.greatest(c("y_min"), c("b_y_min"))).cast("long")

@@ -126,3 +126,27 @@ def test_approx_functions_accept_any_table(spark):
     det = spark.createDataFrame([("a", "s1"), ("a", "s2"), ("b", None)], "class_name string, source_id string")
     got = {r.class_name: r.sources_estimate for r in approx.approx_distinct_sources_by_class(det).collect()}
     assert got == {"a": 2.0, "b": 0.0}
+
+
+def test_grid_candidates_miss_no_link(spark):
+    import random
+
+    # Made-up crowded frames: random boxes, power-of-two sizes and exact IoU = 0.5 pairs.
+    rng = random.Random(11)
+    rows = []
+    for frame in range(3):
+        for i in range(150):
+            w, h = rng.choice([1, 2, 3, 4, 7, 8, 9, 16, 31, 32, 33, 64]), rng.choice([1, 2, 4, 8, 15, 16, 17, 32])
+            x, y = rng.randint(-5, 120), rng.randint(-5, 90)
+            rows.append((f"f{frame}b{i}", "video", "crowd.mp4", frame * 5, "car", x, y, x + w, y + h, frame / 6))
+    rows += [("p0", "video", "edge.mp4", 0, "car", 0, 0, 4, 4, 0.0), ("p1", "video", "edge.mp4", 5, "car", 0, 0, 4, 2, 0.2),
+             ("q0", "video", "edge.mp4", 0, "bus", 0, 0, 8, 8, 0.0), ("q1", "video", "edge.mp4", 5, "bus", 2, 0, 10, 8, 0.2)]
+    cols = ["detection_id", "source_type", "source_id", "frame_number", "class_name", "x_min", "y_min", "x_max",
+            "y_max", "timestamp_sec"]
+    det = spark.createDataFrame(rows, "detection_id string, source_type string, source_id string, frame_number int, "
+                                      "class_name string, x_min int, y_min int, x_max int, y_max int, "
+                                      "timestamp_sec double")
+    want = brute_tracks(pd.DataFrame(rows, columns=cols))
+    got = {r.detection_id: (r.track_id, r.track_size) for r in tracks.object_tracks(det).collect()}
+    assert got == want
+    assert want["p1"] == ("p0", 2)
