@@ -32,6 +32,14 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+# On a cluster: streams remember every detection id they have seen, and
+# RocksDB keeps that state on executor disk (with checkpointed snapshots)
+# instead of the heap.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 # For a single machine writing to local disk: skip checksum side files, commit
 # task output directly and list many small folders with few tasks.  Cluster
 # file systems keep their own settings.
@@ -49,8 +57,10 @@ def build_session(master: str | None = None, app_name: str = "framewise",
     conf = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            conf.update(LOCAL_DISK_CONF)
+    if master and master.startswith("local"):
+        conf.update(LOCAL_DISK_CONF)
+    else:
+        conf.update(CLUSTER_CONF)
     for key, value in {**conf, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
