@@ -164,10 +164,13 @@ def object_tracks(det: DataFrame) -> DataFrame:
 
 
 def track_dwell_times(det: DataFrame) -> DataFrame:
-    """Per track of two or more ids: video, class, first and last offset, dwell, size."""
-    rows = trackable(det)
+    """Per track of two or more ids: video, class, first and last offset, dwell, size.
+
+    Values come from every stored row of the track's ids, including copies of
+    an id that could not take part in tracking themselves.
+    """
     tracks = object_tracks(det).filter(F.col("track_size") >= 2)
-    joined = rows.join(tracks, "detection_id")
+    joined = det.join(tracks, "detection_id")
     return joined.groupBy("track_id").agg(
         F.min("source_id").alias("source_id"),
         F.min("class_name").alias("class_name"),

@@ -70,8 +70,7 @@ def test_track_dwell_times_match_python(spark, request, which):
     root = request.getfixturevalue(which)
     det = pd.read_parquet(f"{root}/warehouse_objects.parquet")
     tracks = brute_tracks(det)
-    cols = ["source_id", "frame_number", "class_name", "x_min", "y_min", "x_max", "y_max"]
-    rows = det[det.source_type == "video"].dropna(subset=cols)
+    rows = det[det.detection_id.isin(list(tracks))]
     rows = rows.assign(track=rows.detection_id.map(lambda i: tracks[i][0]),
                        size=rows.detection_id.map(lambda i: tracks[i][1]))
     want = {}
