@@ -61,7 +61,10 @@ def _scale(size: Column) -> Column:
     return (F.floor(F.log2(size.cast("double") - F.lit(0.5))) + F.lit(1)).cast("int")
 
 
-def track_links(rows: DataFrame, min_iou: float = MIN_IOU) -> DataFrame:
+CROWDED_FRAME = 64
+
+
+def track_links(rows: DataFrame, min_iou: float = MIN_IOU, crowded: int = CROWDED_FRAME) -> DataFrame:
     """Edges (a, b) between ids whose boxes in adjacent frames overlap enough.
 
     IoU >= 0.5 means the intersection covers at least half of each box along
@@ -78,6 +81,10 @@ def track_links(rows: DataFrame, min_iou: float = MIN_IOU) -> DataFrame:
     boxes = all_boxes.filter((width > 0) & (height > 0)).withColumn(
         "_level", _scale(F.greatest(width, height))
     )
+    # One small aggregate decides: frames of ordinary density pair on the frame key alone.
+    densest = boxes.groupBy("source_id", "class_name", "frame_number").count().agg(F.max("count")).first()[0]
+    if densest is None or densest <= crowded:
+        return _links_by_frame(boxes, succ, min_iou)
     left = boxes.join(succ, ["source_id", "frame_number"]).withColumn(
         "_lvl", F.explode(F.array(F.col("_level") - 1, F.col("_level"), F.col("_level") + 1))
     ).filter(F.col("_lvl") >= 0)
@@ -94,6 +101,21 @@ def track_links(rows: DataFrame, min_iou: float = MIN_IOU) -> DataFrame:
         F.sequence(F.floor(F.col("y_min") / b_cell), F.floor(F.col("y_max") / b_cell)).alias("_cys"),
     ).withColumn("_cy", F.explode("_cys")).drop("_cys")
     pairs = left.join(right, ["source_id", "class_name", "next_frame", "_lvl", "_cx", "_cy"])
+    return _overlapping(pairs, min_iou)
+
+
+def _links_by_frame(boxes: DataFrame, succ: DataFrame, min_iou: float) -> DataFrame:
+    """Candidate pairs on (video, class, frame, next frame) alone, for frames of bounded density."""
+    left = boxes.join(succ, ["source_id", "frame_number"])
+    right = boxes.select(
+        F.col("detection_id").alias("b_id"), "source_id", "class_name", F.col("frame_number").alias("next_frame"),
+        *[F.col(c).alias(f"b_{c}") for c in ["x_min", "y_min", "x_max", "y_max"]],
+    )
+    return _overlapping(left.join(right, ["source_id", "class_name", "next_frame"]), min_iou)
+
+
+def _overlapping(pairs: DataFrame, min_iou: float) -> DataFrame:
+    """Edges among candidate pairs whose boxes have intersection over union >= min_iou."""
     c = F.col
     iw = F.greatest(F.lit(0), F.least(c("x_max"), c("b_x_max")) - F.greatest(c("x_min"), c("b_x_min"))).cast("long")
     ih = F.greatest(F.lit(0), F.least(c("y_max"), c("b_y_max")) - F.greatest(c("y_min"), c("b_y_min"))).cast("long")
