@@ -100,3 +100,13 @@ def test_media_folder_listing_and_decoding(spark, scratch):
     assert [(r.source_path.rsplit("/", 1)[-1], r.frame_width, r.frame_height, bytes(r.pixels)) for r in frames] == [
         ("a.JPG", 2, 1, bytes([3, 2, 1, 6, 5, 4]))]
     assert read_media_folder(spark, f"{scratch}/missing").count() == 0
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
+    from framewise.__main__ import jobs, main
+
+    assert "clean_detections" in jobs() and len(jobs()) >= 59
+    assert main(["--list"]) == 0
+    assert "objects_by_class" in capsys.readouterr().out
+    assert main(["objects_by_class", small_dir, "--output", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
