@@ -52,12 +52,22 @@ LOCAL_DISK_CONF: dict[str, str] = {
 
 def build_session(master: str | None = None, app_name: str = "framewise",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+    """Create a session with the settings the jobs expect, or return the active one as it is.
+
+    Local or cluster settings follow the effective master: the one given, or
+    the one ``spark-submit`` put in the configuration.
+    """
+    from pyspark import SparkConf
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     conf = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    if master and master.startswith("local"):
+    effective = master or SparkConf().get("spark.master", "local[*]")
+    if effective.startswith("local"):
         conf.update(LOCAL_DISK_CONF)
     else:
         conf.update(CLUSTER_CONF)
