@@ -82,6 +82,11 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit number for each set; equal sets have equal ones, and few others do."""
+    return np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+
+
 def set_ids(sets: list[np.ndarray]) -> list[str | None]:
     """An id for each distinct set (128 bits of hash and the size); none for empty sets."""
     return [f"{int(mix(s).sum(dtype=np.uint64)):016x}{int(mix(s ^ np.uint64(7919)).sum(dtype=np.uint64)):016x}{len(s):x}"
@@ -143,41 +148,46 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def identify_sets(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, set_id and n_shingles of every document; set_id is null without words."""
+    """doc_id, set_id, set_key and n_shingles of every document; set_id is null without words."""
     ship_package(documents.sparkSession)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(set_ids(sets), pa.string()), pa.array(list(map(len, sets)), pa.int64())],
-                names=["doc_id", "set_id", "n_shingles"])
+                [batch.column(0), pa.array(set_ids(sets), pa.string()), pa.array(set_keys(sets)),
+                 pa.array(list(map(len, sets)), pa.int64())],
+                names=["doc_id", "set_id", "set_key", "n_shingles"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        identify, "doc_id long, set_id string, n_shingles long")
+        identify, "doc_id long, set_id string, set_key long, n_shingles long")
 
 
 def neighbourhoods(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """set_id and neighbourhood of every set that shares a key with another; linked sets share a neighbourhood."""
+    """set_key and neighbourhood of every set that shares a signature with another one.
+
+    Linked sets share a neighbourhood.  Sets go by their keys here: two that had
+    the same key by chance would only be compared with more sets than needed.
+    """
     ship_package(documents.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(0), width)
-            distinct = {i: s for i, s in zip(set_ids(sets), sets) if i}
-            keys = [signatures(s, percent) for s in distinct.values()]
+            sets = [s for s in shingle_sets(batch.column(0), width) if len(s)]
+            distinct = dict(zip(set_keys(sets).tolist(), sets))
+            found = [signatures(s, percent) for s in distinct.values()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *keys])),
-                 pa.array(np.repeat(np.array(list(distinct), dtype=object), [len(k) for k in keys]), pa.string())],
-                names=["key", "set_id"])
-
-    signed = documents.select("text").mapInArrow(sign, "key long, set_id string")
-    # Every set of a key is tied to the key's smallest one.
-    least = signed.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
-    ties = signed.join(least, "key").where("set_id <> least").select(F.col("set_id").alias("src"), F.col("least").alias("dst"))
-    ties = cut_lineage(ties.distinct())
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *found])),
+                 pa.array(np.repeat(np.array(list(distinct), dtype=np.int64), list(map(len, found))))],
+                names=["signature", "set_key"])
+
+    signed = documents.select("text").mapInArrow(sign, "signature long, set_key long")
+    # Every set of a signature is tied to the one with the smallest key.
+    least = signed.groupBy("signature").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
+    ties = signed.join(least.where("least <> most"), "signature").where("set_key <> least")
+    ties = cut_lineage(ties.select(F.col("set_key").alias("src"), F.col("least").alias("dst")).distinct())
     sets = ties.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return connected_components(sets, ties).select(F.col("id").alias("set_id"), F.col("component").alias("neighbourhood"))
+    return connected_components(sets, ties).select(F.col("id").alias("set_key"), F.col("component").alias("neighbourhood"))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,9 +202,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     spark = documents.sparkSession
     known = cut_lineage(identify_sets(documents, width))
     firsts = known.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        F.min("doc_id").alias("doc_id"), F.first("set_key").alias("set_key"), F.first("n_shingles").alias("n_shingles"))
     near = cut_lineage(neighbourhoods(documents, width, percent))
-    sized = near.join(firsts, "set_id")
+    sized = near.join(firsts, "set_key")
     blocks = sized.groupBy("neighbourhood").agg((1 + F.floor(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     asked = sized.join(blocks, "neighbourhood").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
 

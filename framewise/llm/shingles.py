@@ -11,6 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+#: Words hashed at once, and texts made into sets at once: bounds of the memory beside the texts.
+WORDS_AT_ONCE = 200_000
+TEXTS_AT_ONCE = 64
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -44,6 +48,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return out
 
 
+def _hash_spans(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each begin and end, from running sums of a polynomial."""
+    total = np.zeros(len(raw) + 1, np.uint64)
+    with np.errstate(over="ignore"):
+        np.cumsum(_BYTE_VALUES[_LOWER[raw]] * _powers(_BASE, len(raw)), out=total[1:])
+        value = (total[end] - total[begin]) * _powers(_BASE_INVERSE, len(raw))[begin]
+        return mix(value + (end - begin).astype(np.uint64) * _MULTIPLIER)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each text the position of its first word (plus the total)."""
     joined = pa.array(texts, pa.large_string()).fill_null("")
@@ -64,11 +77,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts[first] = inside[first]
     ends[first[1:] - 1] = inside[first[1:] - 1]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    with np.errstate(over="ignore"):
-        total = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[_LOWER[raw]] * _powers(_BASE, len(raw)), out=total[1:])
-        value = (total[end] - total[begin]) * _powers(_BASE_INVERSE, len(raw))[begin]
-        value = mix(value + (end - begin).astype(np.uint64) * _MULTIPLIER)
+    hashes = [np.zeros(0, np.uint64)]
+    for at in range(0, len(begin), WORDS_AT_ONCE):
+        first, last = begin[at: at + WORDS_AT_ONCE], end[at: at + WORDS_AT_ONCE]
+        hashes.append(_hash_spans(raw[first[0]: last[-1]], first - first[0], last - first[0]))
+    value = np.concatenate(hashes)
     return value, np.searchsorted(begin, bounds)
 
 
@@ -78,6 +91,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words has one shingle, its whole word sequence; a null
     text or one without words has none.
     """
+    return [s for at in range(0, len(texts), TEXTS_AT_ONCE) for s in _sets(texts[at: at + TEXTS_AT_ONCE], width)]
+
+
+def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words, first = word_hashes(texts)
     with np.errstate(over="ignore"):
         rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
