@@ -9,7 +9,7 @@ from framewise.functions.geometry import round_even
 from framewise.functions.parsing import INT_MAX, INT_MIN
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 WINDOW_SECONDS = 10
 
 
@@ -72,7 +72,9 @@ def window_start(timestamp_sec: Column, source_type: Column,
     Images always fall in the first window.  A start whose window would leave the
     32-bit range also becomes 0.
     """
-    start = F.floor(timestamp_sec / F.lit(float(seconds))) * F.lit(seconds)
+    nth = timestamp_sec / F.lit(float(seconds))
+    # Far outside the range, the exact start would not even fit 64 bits.
+    start = F.when(F.abs(nth) < F.lit(float(INT_MAX)), F.floor(nth) * F.lit(seconds))
     fits = (start >= F.lit(INT_MIN)) & (start + F.lit(seconds) <= F.lit(INT_MAX))
     return (
         F.when(source_type == F.lit("image"), F.lit(0))

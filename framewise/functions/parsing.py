@@ -22,7 +22,7 @@ NULL_TOKENS: list[str] = [
 TRUE_SPELLINGS: list[str] = ["true", "1", "yes", "si", "sí"]
 
 # Plain decimal or scientific notation; rejects 'NaN', 'inf', '1d', '0,87'.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewise.session import cut_lineage
+
 DEFAULT_BLOCKS = 64
 
 
@@ -99,7 +101,8 @@ def row_numbers(df: DataFrame, group_cols: list[str], order: list[Column], out_c
     cold = tagged.join(F.broadcast(hot), "_g", "left_anti").withColumn(out_col, F.row_number().over(w))
     big = tagged.join(F.broadcast(hot), "_g", "left_semi")
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = big.repartitionByRange(n, F.col("_g"), *order).withColumn("_slice", F.spark_partition_id())
+    # Stored once: a second range shuffle would sample other boundaries, and slices and offsets would differ.
+    ranged = cut_lineage(big.repartitionByRange(n, F.col("_g"), *order).withColumn("_slice", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_g", "_slice").orderBy(*order)))
     sizes = local.groupBy("_g", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_g").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framewise.operators import sales
 from framewise.operators.cleaning import reject_quarantine
-from framewise.plans.storage import new_id, path_exists
+from framewise.plans.storage import NO_TEXT, new_id, path_exists
 from framewise.schemas import DETECTION_COLUMNS, DETECTION_SCHEMA
 
 EXPORT_OPTIONS: dict[str, str] = {
@@ -24,25 +24,26 @@ def export_detections_csv(det: DataFrame, path: str, mode: str = "overwrite") ->
 
     Fields holding commas, quotes or line breaks are quoted with doubled inner
     quotes; nulls are empty fields.  ``mode`` is 'overwrite' or 'append'.  An
-    empty input writes nothing and returns False.
+    empty input returns False and writes no rows; 'overwrite' still clears earlier ones.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     rows = det.select(*DETECTION_COLUMNS)
-    if rows.isEmpty():
+    filled = not rows.isEmpty()
+    if not filled and (mode == "append" or not path_exists(det.sparkSession, path)):
         return False
     w = rows.write.mode(mode)
     for k, v in EXPORT_OPTIONS.items():
         w = w.option(k, v)
     w.csv(path)
-    return True
+    return filled
 
 
 def read_detections_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with the stored column types."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], DETECTION_SCHEMA)
-    r = spark.read.schema(DETECTION_SCHEMA).option("multiLine", "true")
+    r = spark.read.schema(DETECTION_SCHEMA).option("multiLine", "true").option("nullValue", NO_TEXT)
     for k, v in EXPORT_OPTIONS.items():
         r = r.option(k, v)
     return r.csv(path)

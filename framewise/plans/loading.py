@@ -86,7 +86,9 @@ def write_window_batches(rows: DataFrame, folder: str, mode: str = "errorifexist
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     salt = spread_hot_keys(keyed, BATCH_DIR_COLUMN)
     spread = keyed.repartition(n, F.col(BATCH_DIR_COLUMN), salt)
-    csv_writer(spread).mode(mode).partitionBy(BATCH_DIR_COLUMN).csv(folder)
+    # Static: overwriting removes all earlier batches, not only those that occur again.
+    writer = csv_writer(spread).option("partitionOverwriteMode", "static")
+    writer.mode(mode).partitionBy(BATCH_DIR_COLUMN).csv(folder)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """File formats and folders for staged batches, versions and ledgers.
 
-Staged batches are headerless CSV with the 35 clean columns.  Nulls are
-written ``\\N`` (the text-table convention) so they stay distinct from empty
-strings, fields are quoted with doubled quotes, and surrounding white space is
-kept, so names with commas, quotes, accents or padding read back unchanged.
+Staged batches are headerless CSV with the 35 clean columns.  Nulls are empty
+fields and empty strings are quoted ones.  Fields are quoted with doubled quotes
+where needed, may hold line breaks, and keep surrounding white space, so every
+text reads back unchanged.
 """
 
 from __future__ import annotations
@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 
 from framewise.schemas import CLEAN_SCHEMA, ddl
 
-NULL_TEXT = "\\N"
+# No text equals this (it is no character), so only fields without any content read as null.
+NO_TEXT = "\uffff"
 
 CSV_OPTIONS: dict[str, str] = {
     "header": "false",
     "escape": '"',
     "quote": '"',
-    "nullValue": NULL_TEXT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
 }
+READ_OPTIONS: dict[str, str] = {**CSV_OPTIONS, "nullValue": NO_TEXT, "multiLine": "true"}
 
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
@@ -39,14 +39,14 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
 def csv_reader(spark: SparkSession, schema=CLEAN_SCHEMA) -> DataFrameReader:
     """Reader for staged batch files: fixed schema, every sub-folder included."""
     r = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    for k, v in CSV_OPTIONS.items():
+    for k, v in READ_OPTIONS.items():
         r = r.option(k, v)
     return r
 
 
 def csv_table_options() -> str:
     """OPTIONS clause for a catalog table over staged batch folders."""
-    opts = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
+    opts = {**READ_OPTIONS, "recursiveFileLookup": "true"}
     return ", ".join(f"'{k}' '{_sql_escape(v)}'" for k, v in opts.items())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framewise.operators.frames import enrich_boxes
 from framewise.plans.storage import new_id
-from framewise.plans.warehouse import publish_merge
+from framewise.plans.warehouse import has_unique_ids, publish_merge
 from framewise.schemas import CLEAN_SCHEMA
 from framewise.streaming.feeds import _start, batch_folder
 
@@ -21,7 +21,13 @@ from framewise.streaming.feeds import _start, batch_folder
 def merge_stream(spark: SparkSession, staging_source: str, final_name: str, versions_root: str,
                  checkpoint: str, files_per_batch: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    """Upsert staging rows into the final table as they arrive, latest row per id winning."""
+    """Upsert staging rows into the final table as they arrive, latest row per id winning.
+
+    A final table that may hold ids more than once is cleaned first, so that it is
+    right even if no staging row ever arrives.
+    """
+    if not has_unique_ids(spark, final_name):
+        publish_merge(spark, final_name, spark.createDataFrame([], CLEAN_SCHEMA), versions_root)
     reader = spark.readStream.schema(CLEAN_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
