@@ -69,13 +69,18 @@ class LabelModel:
 
 
 def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> LabelModel:
-    """Expectation-maximisation over vote patterns; it starts by trusting any vote for bad."""
+    """Expectation-maximisation over vote patterns; it starts by trusting any vote for bad.
+
+    Without labels, the classes need an anchor: good documents seldom get a vote
+    for bad (FALSE_ALARMS), and a bad one gets at least one on average.
+    """
     good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
         weights = np.stack([(1 - good) * counts, good * counts])
         yes, no = weights @ (patterns == GOOD), weights @ (patterns == BAD)
-        accuracy = (yes + 0.5) / (yes + no + 1)
+        accuracy = (yes + 0.98) / (yes + no + 1)
         accuracy[1] = np.maximum(accuracy[1], 1 - FALSE_ALARMS)
+        accuracy[0] -= max(0.0, 1 - (1 - accuracy[0]).sum()) / accuracy.shape[1]
         model = LabelModel(float(np.clip(weights[1].sum() / max(counts.sum(), 1), 0.01, 0.99)), accuracy)
         good = model.posterior(patterns)
     return model
@@ -131,8 +136,10 @@ def fit_quality(documents: DataFrame) -> np.ndarray:
 
     texts = documents.where("text is not null")
     groups = texts.select(vote("text").alias("votes")).groupBy("votes").count().collect()  # at most 3**6 rows
+    if not groups:
+        return np.zeros(BUCKETS)
     counts = np.array([g["count"] for g in groups], dtype=float)
-    labels = fit_labellers(np.array([g["votes"] for g in groups]).reshape(len(groups), -1), counts)
+    labels = fit_labellers(np.array([g["votes"] for g in groups]), counts)
     share = min(1.0, TRAINING_DOCUMENTS / max(counts.sum(), 1))
     chance = F.pmod(F.xxhash64(*documents.columns), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = texts.where(chance).select(examine("text").alias("e")).select("e.*").toPandas()
