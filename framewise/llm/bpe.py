@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from framewise.session import ship_package
+from framewise.llm.workers import prepare_workers
 
 #: Symbols gathered before the transducer applies merges to what it holds.
 WINDOW = 512
@@ -264,7 +264,7 @@ def encode(text: Column, tokenizer: str | None = None) -> Column:
     tokens; strings of special tokens inside a text become their ids.
     """
     spark = SparkSession.active()
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))  # one vocabulary file
 
     @F.arrow_udf("array<int>")
@@ -278,7 +278,7 @@ def encode(text: Column, tokenizer: str | None = None) -> Column:
 def decode(ids: Column, tokenizer: str | None = None) -> Column:
     """Text of token ids; bytes that form no character become U+FFFD, null ids an empty text."""
     spark = SparkSession.active()
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     @F.arrow_udf("string")

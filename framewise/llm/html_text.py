@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.session import ship_package
+from framewise.llm.workers import prepare_workers
 
 BUCKETS = 1 << 12
 TRAINING_PAGES = 400
@@ -281,7 +281,7 @@ def article_text(html: str | None, model: ChainModel) -> str:
 def main_text(html: Column, model: ChainModel | None = None) -> Column:
     """Main text of whole pages; empty for a null page or one without an article."""
     spark = SparkSession.active()
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model or default_model())  # a fixed number of weights
 
     @F.pandas_udf("string")

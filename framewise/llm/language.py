@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from framewise.session import ship_package
+from framewise.llm.workers import prepare_workers
 
 #: Bounds of what is learned: languages, and example texts for each.
 MAX_LANGUAGES = 32
@@ -92,7 +92,7 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
     false where the two best languages are too close to tell apart.
     """
     spark = SparkSession.active()
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tuple(dictionaries.items()))  # bounded by the constants above
 
     @F.pandas_udf("lang string, score double, firm boolean")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from framewise.llm.bpe import Encoder, parse_vocabulary, tokenizer_definition
-from framewise.session import cut_lineage, ship_package
+from framewise.llm.workers import prepare_workers
+from framewise.session import cut_lineage
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -106,7 +107,7 @@ def cut_documents(documents: DataFrame, tokenizer: str | None = None, capacity:
     text counts as empty, so its only id is the separator.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     many pieces of one length are numbered by many tasks.
     """
     spark = pieces.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     columns = pieces.columns
     stored = cut_lineage(pieces.select(F.struct(*columns).alias("row"), F.col("length").alias("n")))
     sizes = {r["n"]: r["count"] for r in stored.groupBy("n").count().collect()}  # at most `capacity` rows

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.session import cut_lineage, ship_package
+from framewise.llm.workers import prepare_workers
+from framewise.session import cut_lineage
 
 ORDER = 4
 CLASSES = 32
@@ -129,7 +130,7 @@ def bits_per_letter(levels: list[Level], codes: np.ndarray) -> float:
 
 def count_ngrams(documents: DataFrame, languages: list[str]) -> DataFrame:
     """Counts of every n-gram in all documents: language (of the given ones, else ''), ngram, count."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
@@ -224,7 +225,7 @@ def within_band(bits: float, letters: int, band: tuple[float, float, float]) ->
 def score_bits(documents: DataFrame, rules: PerplexityRules) -> DataFrame:
     """``language`` (whose model is used), ``letters`` and ``bits`` per letter (null for short texts) of each document."""
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     models = spark.sparkContext.broadcast(rules.models)  # bounded by classes, order and languages
 
     @F.pandas_udf("double")

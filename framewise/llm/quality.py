@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.session import ship_package
+from framewise.llm.workers import prepare_workers
 
 GOOD, NOTHING, BAD = 1, 0, -1
 #: The labellers are set so that at most this share of good documents gets a vote for bad.
@@ -124,7 +124,7 @@ def fit_scorer(row: np.ndarray, column: np.ndarray, value: np.ndarray, targets:
 
 def fit_quality(documents: DataFrame) -> np.ndarray:
     """Scorer weights for a corpus: votes on every document, then training on a bounded sample."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.pandas_udf("array<int>")
     def vote(texts: pd.Series) -> pd.Series:
@@ -153,7 +153,7 @@ def fit_quality(documents: DataFrame) -> np.ndarray:
 def probability_good(text: Column, weights: np.ndarray) -> Column:
     """The scorer's probability that a whole text is good; 0 for a null text or one without a word."""
     spark = SparkSession.active()
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(weights.astype(np.float32))  # one weight per bucket
 
     @F.pandas_udf("double")

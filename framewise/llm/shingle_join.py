@@ -13,6 +13,7 @@ is dealt out to many tasks as pairs of blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from framewise.llm.shingles import mix, shingle_sets
 from framewise.operators.tracks import connected_components
-from framewise.session import cut_lineage, ship_package
+from framewise.llm.workers import prepare_workers
+from framewise.session import cut_lineage
 
 #: Coordinates of a point, and points in a leaf of the R-tree.
 AXES = 32
@@ -149,7 +151,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def identify_sets(documents: DataFrame, width: int) -> DataFrame:
     """doc_id, set_id, set_key and n_shingles of every document; set_id is null without words."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +171,7 @@ def neighbourhoods(documents: DataFrame, width: int, percent: int) -> DataFrame:
     Linked sets share a neighbourhood.  Sets go by their keys here: two that had
     the same key by chance would only be compared with more sets than needed.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +183,8 @@ def neighbourhoods(documents: DataFrame, width: int, percent: int) -> DataFrame:
                  pa.array(np.repeat(np.array(list(distinct), dtype=np.int64), list(map(len, found))))],
                 names=["signature", "set_key"])
 
-    signed = documents.select("text").mapInArrow(sign, "signature long, set_key long")
+    # Both uses below read this one shuffle.
+    signed = documents.select("text").mapInArrow(sign, "signature long, set_key long").repartition("signature")
     # Every set of a signature is tied to the one with the smallest key.
     least = signed.groupBy("signature").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
     ties = signed.join(least.where("least <> most"), "signature").where("set_key <> least")
@@ -205,8 +208,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("doc_id"), F.first("set_key").alias("set_key"), F.first("n_shingles").alias("n_shingles"))
     near = cut_lineage(neighbourhoods(documents, width, percent))
     sized = near.join(firsts, "set_key")
-    blocks = sized.groupBy("neighbourhood").agg((1 + F.floor(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    asked = sized.join(blocks, "neighbourhood").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    # Linked sets have similar sizes: they are in the same step of a scale or in neighbouring ones.
+    step = F.floor(F.log(F.col("n_shingles")) / math.log(1.01 * 100 / percent))
+    sized = sized.withColumn("scale", F.explode(F.array(step, step + 1)))
+    near_size = ["neighbourhood", "scale"]
+    blocks = sized.groupBy(*near_size).agg(
+        F.count("*").alias("sets"), (1 + F.floor(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    asked = sized.join(blocks.where("sets > 1"), near_size).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         wanted, found = set(rows["set_id"]), {}
@@ -219,7 +227,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id")
     pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = pairs.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    links = cut_lineage(pairs.groupBy("neighbourhood", "low", "high").applyInPandas(compare, "src string, dst string"))
+    links = cut_lineage(pairs.groupBy(*near_size, "low", "high").applyInPandas(compare, "src string, dst string"))
     groups = connected_components(firsts.select(F.col("set_id").alias("id")), links)
     named = firsts.join(groups.withColumnRenamed("id", "set_id"), "set_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewise.session import ship_package
+from framewise.llm.workers import prepare_workers
 
 #: Vectors in a shard, and queries that meet a shard at once, about.
 SHARD_ROWS = 4096
@@ -72,7 +72,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     repeated among the queries, its smallest vector asks.  Every row is searched:
     queries in blocks meet shards of vectors, and the shards' best are merged.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors = vectors.select("vec_id", "vector").dropna()
     queries = queries.select("vec_id", "vector").dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
     shards = 1 + vectors.count() // SHARD_ROWS
