@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +31,9 @@ CAPACITY = 2048
 SEPARATOR = 0
 #: Pieces of one length that one task numbers, about.
 PIECES_PER_BLOCK = 10_000
+#: How byte-level BPE splits text into words, and the end of the letters whose class all libraries agree on.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LATIN_END = "\u0250"
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                     ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
@@ -95,8 +99,19 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> dict[
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
-    library = Tokenizer.from_str(definition)
-    return Encoder(parse_vocabulary(definition), lambda text: library.encode(text, add_special_tokens=False).ids)
+    """An encoder that leaves new words to compiled libraries: the faster one where both split words alike."""
+    vocabulary, library = parse_vocabulary(definition), Tokenizer.from_str(definition)
+    if vocabulary.made != sorted(vocabulary.made):  # the faster library takes ids for merge ranks
+        return Encoder(vocabulary, lambda text: library.encode(text, add_special_tokens=False).ids)
+    ranks = {t: i for i, t in vocabulary.token_bytes.items() if i not in vocabulary.specials.values()}
+    fast = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_words(text: str) -> list[int]:
+        if text and max(text) < LATIN_END:
+            return fast.encode_ordinary(text)
+        return library.encode(text, add_special_tokens=False).ids
+
+    return Encoder(vocabulary, encode_words)
 
 
 def cut_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
