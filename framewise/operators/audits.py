@@ -9,7 +9,7 @@ from framewise.functions.color import UNKNOWN_COLOR, nearest_color
 from framewise.functions.geometry import position_region
 from framewise.functions.identity import detection_id, stamp_hour, stamp_seconds
 from framewise.operators.ordered import max_before
-from framewise.schemas import DETECTION_COLUMNS
+from framewise.schemas import BATCH_KEY, DETECTION_COLUMNS
 
 LATE_AFTER_SECONDS = 3600
 
@@ -153,3 +153,14 @@ def derived_column_audit(det: DataFrame) -> DataFrame:
     return wide.selectExpr(
         f"stack({len(checks)}, {stacked}) AS (check, rows_checked, rows_mismatched, rows_null)"
     )
+
+
+def stale_staging_batches(staging: DataFrame, final: DataFrame) -> DataFrame:
+    """Staged window batches with ids that the final table lacks, and how many."""
+    staged = staging.groupBy(*BATCH_KEY, "detection_id").agg(F.max("ingestion_date").alias("stamp"))
+    published = final.select("detection_id").distinct().withColumn("published", F.lit(True))
+    return staged.join(published, "detection_id", "left").groupBy(*BATCH_KEY).agg(
+        F.count("detection_id").alias("staged_ids"),
+        F.count_if(F.col("published").isNull()).alias("missing_ids"),
+        F.max("stamp").alias("last_staged"),
+    ).where("missing_ids > 0")

@@ -203,3 +203,10 @@ def track_dwell_times(det: DataFrame) -> DataFrame:
         "track_id", "source_id", "class_name", "first_seen", "last_seen",
         (F.col("last_seen") - F.col("first_seen")).alias("dwell_seconds"), "detections",
     )
+
+
+def track_summary_by_class(det: DataFrame) -> DataFrame:
+    """Tracks of two or more ids per video and class, with their mean and longest dwell."""
+    return track_dwell_times(det).groupBy("source_id", "class_name").agg(
+        F.count("*").alias("tracks"), F.avg("dwell_seconds").alias("mean_dwell"),
+        F.max("dwell_seconds").alias("longest_dwell"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.operators import analytics, approx, audits, cleaning, sales, tracks
+from framewise.operators import analytics, approx, audits, cleaning, detect, sales, scenes, tracks
 from framewise.operators import frames as frame_ops
+from framewise.operators.color_regions import ColorRegions
 from framewise.sources import media
 from framewise import schemas
 from framewise.plans import exports, loading, reports, warehouse
@@ -18,6 +19,8 @@ from framewise.streaming import feeds
 from framewise.streaming import tables as stream_tables
 from framewise.session import read_table, run_dir, table_path
 from framewise.sources.detections import detection_text
+from framewise.sources.raw_video import decode_raw_video
+from framewise.sources.staging_files import staging_file_inventory
 
 
 # ---------------------------------------------------------------- inputs
@@ -250,6 +253,45 @@ def run_approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_ids(raw_feed(spark, root))
 
 
+# ---------------------------------------------------------------- filmed scenes
+
+def scene_table(spark: SparkSession, root: str) -> DataFrame:
+    """Final detections of scenes filmed without a break."""
+    return read_table(spark, root, "scene_objects")
+
+
+def run_presence_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return scenes.presence_sessions(scene_table(spark, root))
+
+
+def run_related_objects(spark: SparkSession, root: str) -> DataFrame:
+    return scenes.related_objects(scene_table(spark, root))
+
+
+def run_track_summary_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.track_summary_by_class(scene_table(spark, root))
+
+
+# ---------------------------------------------------------------- stored staging and videos
+
+def run_stale_staging_batches(spark: SparkSession, root: str) -> DataFrame:
+    return audits.stale_staging_batches(staging_table(spark, root), final_table(spark, root))
+
+
+def run_staging_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return staging_file_inventory(read_table(spark, root, "staging_files"))
+
+
+def video_frames(spark: SparkSession, root: str, every_n: int = 1) -> DataFrame:
+    """Every n-th frame of the stored uncompressed videos."""
+    listed = media.scan_media(read_table(spark, root, "video_files"), keep_content=True)
+    return detect.explode_video_frames(listed.where("source_type = 'video'"), decode_raw_video, every_n)
+
+
+def run_explode_video_frames(spark: SparkSession, root: str) -> DataFrame:
+    return video_frames(spark, root)
+
+
 # ---------------------------------------------------------------- jobs that write
 
 def _workspace(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -260,6 +302,15 @@ def _workspace(spark: SparkSession, job: str) -> tuple[str, str]:
     return run, database
 
 
+def run_media_to_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Detect solid colours in stored images and videos, export the detections as CSV and read them back."""
+    found = run_decode_images(spark, root).unionByName(video_frames(spark, root, frame_ops.DEFAULT_EVERY_N))
+    detections = detect.media_to_detections(found, ColorRegions, ingestion_date=FIXED_STAMP)
+    folder = f"{run_dir(spark, 'media_to_detections')}/detections"
+    exports.export_detections_csv(detections, folder, mode="overwrite")
+    return exports.read_detections_export(spark, folder)
+
+
 def run_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Load new clean rows into an empty staging folder, starting from the given ledger."""
     run = run_dir(spark, "incremental_load")

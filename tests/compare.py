@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "detection_feed", "warehouse_objects", "stage_rows", "loaded_ids", "video_frames",
-    "raw_boxes", "media_files", "dealer_orders",
+    "raw_boxes", "media_files", "dealer_orders", "scene_objects",
 ]
 
 
