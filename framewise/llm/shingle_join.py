@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.llm.shingles import mix, shingle_sets
@@ -183,12 +183,11 @@ def neighbourhoods(documents: DataFrame, width: int, percent: int) -> DataFrame:
                  pa.array(np.repeat(np.array(list(distinct), dtype=np.int64), list(map(len, found))))],
                 names=["signature", "set_key"])
 
-    # Both uses below read this one shuffle.
-    signed = documents.select("text").mapInArrow(sign, "signature long, set_key long").repartition("signature")
-    # Every set of a signature is tied to the one with the smallest key.
-    least = signed.groupBy("signature").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
-    ties = signed.join(least.where("least <> most"), "signature").where("set_key <> least")
-    ties = cut_lineage(ties.select(F.col("set_key").alias("src"), F.col("least").alias("dst")).distinct())
+    signed = documents.select("text").mapInArrow(sign, "signature long, set_key long")
+    # Every set of a signature is tied to the one with the smallest key, in a single shuffle.
+    least = F.first("set_key").over(Window.partitionBy("signature").orderBy("set_key"))
+    ties = signed.select(F.col("set_key").alias("src"), least.alias("dst")).where("src <> dst")
+    ties = cut_lineage(ties.distinct())
     sets = ties.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     return connected_components(sets, ties).select(F.col("id").alias("set_key"), F.col("component").alias("neighbourhood"))
 
