@@ -32,6 +32,8 @@ AXES = 32
 LEAF = 32
 #: Shingles in a block of sets that one task compares with another block.
 BLOCK_SHINGLES = 2_000_000
+#: Frequent shingles that every task knows; 8 bytes each.
+COMMON = 200_000
 #: A size class spans this ratio of set sizes.
 CLASS_RATIO = 1.5
 
@@ -47,39 +49,48 @@ def size_classes() -> np.ndarray:
 _CLASSES = size_classes()
 
 
-def _groups(size_class: int, percent: int) -> tuple[int, int]:
-    """Hash groups for a size class, and how many of them two linked sets agree on at least.
+def _differing(size_class: int, percent: int) -> int:
+    """Most shingles by which two linked sets of a size class differ.
 
     Linked sets have at least ``percent`` hundredths of their union in common, so
     (100 - percent) / (100 + percent) of their summed sizes bounds the difference.
     """
     largest = int(_CLASSES[size_class + 1]) - 1
-    differing = (100 - percent) * 2 * largest // (100 + percent)
-    return differing + differing // 4 + 1, differing // 4 + 1
+    return (100 - percent) * 2 * largest // (100 + percent)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of a set; sets of at least ``percent`` % similarity have one in common.
 
-    Each group of shingles gives a key.  If so many groups are empty that they
-    might be the only ones two sets agree on, the set's smallest shingles are keys
-    too: linked sets share one of those.
+    Of 2 d + 1 groups of shingles, sets that differ in d shingles agree on d + 1.
+    So when all sets rank their groups by the same rule, two linked sets agree on
+    one among their first d + 1.  The groups with the most shingles outside
+    ``common`` (a sorted array) come first, as chance or a shared passage seldom
+    makes those agree.  If a set has too few groups that are not empty, its first
+    shingles are keys too: linked sets share one of those.
     """
     size, keys = len(shingles), []
     own = int(np.searchsorted(_CLASSES, size, side="right")) - 1
     # A larger partner may be in the next class; this set is then looked up there as well.
     reach = int(np.searchsorted(_CLASSES, size * 100 // percent, side="right")) - 1
-    sums = np.zeros(size + 1, np.uint64)
+    rare = np.ones(size, bool)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
+    sums, rares = np.zeros(size + 1, np.uint64), np.zeros(size + 1, np.int64)
     np.cumsum(mix(shingles), out=sums[1:])
+    np.cumsum(rare, out=rares[1:])
     for size_class in range(own, reach + 1):
-        groups, agreeing = _groups(size_class, percent)
+        differing = _differing(size_class, percent)
+        groups = 2 * differing + 1
         edges = (np.arange(1, groups, dtype=np.uint64) * np.uint64((2**64 - 1) // groups))
         bounds = np.concatenate(([0], np.searchsorted(shingles, edges), [size]))
-        filled = bounds[1:] > bounds[:-1]
-        named = np.arange(groups, dtype=np.uint64) + np.uint64(size_class << 40)
-        keys.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(named))[filled])
-        if groups - int(filled.sum()) >= agreeing:
-            prefix = shingles[: size - -(-size * percent // 100) + 1]
+        filled = np.flatnonzero(bounds[1:] > bounds[:-1])
+        first, last = bounds[filled], bounds[filled + 1]
+        named = filled.astype(np.uint64) + np.uint64(size_class << 40)
+        key = mix(sums[last] - sums[first] + mix(named))
+        keys.append(key[np.lexsort((key, rares[first] - rares[last]))[: differing + 1]])
+        if len(filled) <= differing:
+            prefix = shingles[np.argsort(~rare, kind="stable")[: size - -(-size * percent // 100) + 1]]
             keys.append(mix(prefix ^ np.uint64(0x5851F42D4C957F2D)))
     return np.concatenate(keys).view(np.int64)
 
@@ -165,6 +176,40 @@ def identify_sets(documents: DataFrame, width: int) -> DataFrame:
         identify, "doc_id long, set_id string, set_key long, n_shingles long")
 
 
+def common_shingles(documents: DataFrame, width: int) -> np.ndarray:
+    """The most frequent shingles of all documents, sorted; at most ``COMMON`` of them.
+
+    Every document is counted, but a shingle only where a batch of documents has
+    it more than once.  The result decides which signatures a set prefers, never
+    which sets link.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column(0), width)
+            distinct = dict(zip(set_keys(sets).tolist(), sets))
+            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[times > 1].view(np.int64)), pa.array(times[times > 1])], names=["shingle", "times"])
+
+    counted = documents.select("text").mapInArrow(count, "shingle long, times long")
+    most = counted.groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(COMMON)
+    return np.sort(most.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def tie_within(signed: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and set keys that connect the same sets with fewer rows.
+
+    Each signature stays with one set only.  The other sets that had it are tied to
+    that set once, by a signature that only the two have.
+    """
+    signed, at, back = np.unique(signed, return_index=True, return_inverse=True)
+    kept = owners[at]
+    pairs = np.unique(np.stack([kept[back], owners], axis=1), axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    own = mix(mix(pairs[:, 0].view(np.uint64)) ^ pairs[:, 1].view(np.uint64)).view(np.int64)
+    return np.concatenate([signed, own, own]), np.concatenate([kept, pairs[:, 0], pairs[:, 1]])
+
+
 def neighbourhoods(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """set_key and neighbourhood of every set that shares a signature with another one.
 
@@ -172,16 +217,16 @@ def neighbourhoods(documents: DataFrame, width: int, percent: int) -> DataFrame:
     the same key by chance would only be compared with more sets than needed.
     """
     prepare_workers(documents.sparkSession)
+    common = common_shingles(documents, width)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for s in shingle_sets(batch.column(0), width) if len(s)]
             distinct = dict(zip(set_keys(sets).tolist(), sets))
-            found = [signatures(s, percent) for s in distinct.values()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *found])),
-                 pa.array(np.repeat(np.array(list(distinct), dtype=np.int64), list(map(len, found))))],
-                names=["signature", "set_key"])
+            found = [signatures(s, percent, common) for s in distinct.values()]
+            owners = np.repeat(np.array(list(distinct), dtype=np.int64), list(map(len, found)))
+            signed, owners = tie_within(np.concatenate([np.zeros(0, np.int64), *found]), owners)
+            yield pa.RecordBatch.from_arrays([pa.array(signed), pa.array(owners)], names=["signature", "set_key"])
 
     signed = documents.select("text").mapInArrow(sign, "signature long, set_key long")
     # Every set of a signature is tied to the one with the smallest key, in a single shuffle.

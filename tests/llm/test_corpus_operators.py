@@ -123,8 +123,18 @@ def test_similar_sets_share_a_signature():
         for size in [*range(1, 60), 200, 1000]:
             a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
             drop = size * (100 - percent) // 100
-            b = np.sort(a[drop:])
-            assert np.intersect1d(shingle_join.signatures(a, percent), shingle_join.signatures(b, percent)).size
+            for b in (a[drop:], np.sort(rng.permutation(a)[drop:])):
+                for common in (a[:0], a[::2], a[size // 3:], a, b):
+                    keys = [shingle_join.signatures(s, percent, common) for s in (a, b)]
+                    assert np.intersect1d(*keys).size
+
+
+def test_ties_within_a_batch_connect_the_same_sets():
+    signed, owners = np.array([7, 7, 7, 8, 8, 9]), np.array([1, 2, 3, 2, 1, 4])
+    keys, sets = shingle_join.tie_within(signed, owners)
+    seen = {k: set(sets[keys == k].tolist()) for k in keys}
+    assert seen[7] == {1} and seen[8] == {2} and seen[9] == {4}
+    assert sorted(map(sorted, (v for k, v in seen.items() if k > 9 or k < 0))) == [[1, 2], [1, 2], [1, 3]]
 
 
 def test_word_statistics():
