@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from framewise.llm.shingles import mix, shingle_sets
 from framewise.operators.tracks import connected_components
 from framewise.llm.workers import prepare_workers
-from framewise.session import cut_lineage
+from framewise.session import cut_lineage, run_dir
 
 #: Coordinates of a point, and points in a leaf of the R-tree.
 AXES = 32
@@ -35,7 +35,7 @@ BLOCK_SHINGLES = 2_000_000
 #: Frequent shingles that every task knows; 8 bytes each.
 COMMON = 200_000
 #: A size class spans this ratio of set sizes.
-CLASS_RATIO = 1.5
+CLASS_RATIO = 2
 
 
 def size_classes() -> np.ndarray:
@@ -49,22 +49,21 @@ def size_classes() -> np.ndarray:
 _CLASSES = size_classes()
 
 
-def _differing(size_class: int, percent: int) -> int:
-    """Most shingles by which two linked sets of a size class differ.
+def _differing(size: int, partner: int, percent: int) -> int:
+    """Most shingles by which two linked sets of these sizes differ.
 
     Linked sets have at least ``percent`` hundredths of their union in common, so
     (100 - percent) / (100 + percent) of their summed sizes bounds the difference.
     """
-    largest = int(_CLASSES[size_class + 1]) - 1
-    return (100 - percent) * 2 * largest // (100 + percent)
+    return (100 - percent) * (size + partner) // (100 + percent)
 
 
 def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of a set; sets of at least ``percent`` % similarity have one in common.
 
-    Of 2 d + 1 groups of shingles, sets that differ in d shingles agree on d + 1.
-    So when all sets rank their groups by the same rule, two linked sets agree on
-    one among their first d + 1.  The groups with the most shingles outside
+    Sets that differ in d shingles disagree on at most d groups of shingles.  So
+    when all sets rank their groups by the same rule, two linked sets agree on one
+    among their first d + 1.  There are twice as many groups to choose from.  Those with the most shingles outside
     ``common`` (a sorted array) come first, as chance or a shared passage seldom
     makes those agree.  If a set has too few groups that are not empty, its first
     shingles are keys too: linked sets share one of those.
@@ -80,8 +79,9 @@ def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.nda
     np.cumsum(mix(shingles), out=sums[1:])
     np.cumsum(rare, out=rares[1:])
     for size_class in range(own, reach + 1):
-        differing = _differing(size_class, percent)
-        groups = 2 * differing + 1
+        largest = int(_CLASSES[size_class + 1]) - 1
+        groups = 2 * _differing(largest, largest, percent) + 1
+        differing = _differing(size, min(largest, size * 100 // percent), percent)
         edges = (np.arange(1, groups, dtype=np.uint64) * np.uint64((2**64 - 1) // groups))
         bounds = np.concatenate(([0], np.searchsorted(shingles, edges), [size]))
         filled = np.flatnonzero(bounds[1:] > bounds[:-1])
@@ -237,6 +237,13 @@ def neighbourhoods(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return connected_components(sets, ties).select(F.col("id").alias("set_key"), F.col("component").alias("neighbourhood"))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared folder; a checkpoint would compute them twice."""
+    path = f"{run_dir(rows.sparkSession, 'near_duplicates')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -247,7 +254,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     without an id only link with texts whose shingles are the same.
     """
     spark = documents.sparkSession
-    known = cut_lineage(identify_sets(documents, width))
+    known = stored(identify_sets(documents, width))
     firsts = known.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("set_key").alias("set_key"), F.first("n_shingles").alias("n_shingles"))
     near = cut_lineage(neighbourhoods(documents, width, percent))
@@ -271,7 +278,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id")
     pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = pairs.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    links = cut_lineage(pairs.groupBy(*near_size, "low", "high").applyInPandas(compare, "src string, dst string"))
+    links = stored(pairs.groupBy(*near_size, "low", "high").applyInPandas(compare, "src string, dst string"))
     groups = connected_components(firsts.select(F.col("set_id").alias("id")), links)
     named = firsts.join(groups.withColumnRenamed("id", "set_id"), "set_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

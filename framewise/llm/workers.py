@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from framewise import session
 
 #: Texts take several times their size as Python objects and arrays, so batches stay small.
-TEXT_BATCH_BYTES = 16 * 1024 * 1024
+TEXT_BATCH_BYTES = 4 * 1024 * 1024
 
 
 def prepare_workers(spark: SparkSession) -> None:
