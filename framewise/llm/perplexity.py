@@ -1,22 +1,18 @@
 """Quality rules: word statistics and bands of n-gram perplexity.
 
-A modified Kneser-Ney model over letters scores how usual a text is for its
-language.  Spark counts the n-grams of all documents.  Letters fall into 32
-classes, so a model has at most 32**4 n-grams however large the corpus is, and it
-can be sent to every task.  A document is rejected when its perplexity lies
-outside its language's band: above it, text that nobody writes; below it, text
-that repeats itself.
+A Kneser-Ney model over characters scores how usual a text is for its language.
+It holds every n-gram of all documents and grows with them, so it stays spread
+over the cluster: documents are dealt into parts, each part names the n-grams it
+needs, and gets back their probabilities.  A document is rejected when
+its perplexity lies outside its language's band: above it, text that nobody
+writes; below it, text that repeats itself.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,137 +20,107 @@ from pyspark.sql import functions as F
 from framewise.llm.workers import prepare_workers
 from framewise.session import cut_lineage
 
+#: Characters in an n-gram; four of 16 bits each fill one number.
 ORDER = 4
-CLASSES = 32
-#: Languages with a model of their own; all other documents use the model of the whole corpus.
-MAX_LANGUAGES = 16
+ALPHABET = 1 << 16
+#: Taken off the count of n-grams seen once, twice, and more often, in favour of shorter ones.  They are fixed,
+#: so that a probability does not depend on how n-grams are dealt to tasks.
+DISCOUNTS = np.array([0, 0.75, 1.2, 1.5])
+#: Characters of text in a part, about.
+PART_LETTERS = 8_000_000
 #: A band reaches this many spreads (about one standard deviation) to either side of the median.  Chance
 #: deviations shrink with the square root of a text's length, so spreads are in bits times that root.
 SPREADS = 10.0
 LEAST_SPREAD = 1.0
-#: Texts with fewer letters say too little for a verdict by perplexity.
+#: Texts with fewer n-grams say too little for a verdict by perplexity.
 MIN_SCORED = 200
+#: Stands for a missing language; such documents use the model of the whole corpus.
 ANY_LANGUAGE = ""
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
 
 
-def _class_of(char: str) -> int:
-    """0 white space, 1-26 letters without accents, then other letters, digits, and three kinds of signs."""
-    base = unicodedata.normalize("NFD", char.lower())[:1]
-    if "a" <= base <= "z" and base == char.lower():
-        return ord(base) - 96
-    if char.isalpha():
-        return 27
-    if char.isspace():
-        return 0
-    return 28 if char.isdigit() else 29 if char in ".,;:'\"-()" else 30 if char in "?!" else 31
+def ngram_codes(text: str) -> np.ndarray:
+    """Every n-gram of characters in a text, packed into one number each."""
+    points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) % ALPHABET
+    count = max(len(points) - ORDER + 1, 0)
+    codes = np.zeros(count, dtype=np.int64)
+    for n in range(ORDER):
+        codes = codes << 16 | points[n: n + count]
+    return codes
 
 
-_CLASS = np.array([_class_of(chr(c)) for c in range(0x3000)], dtype=np.int32)
+def kneser_ney(ngrams: np.ndarray, counts: np.ndarray, alphabet: int = ALPHABET) -> np.ndarray:
+    """Probability of the last character of each n-gram after the others.
 
+    The n-grams are distinct, and all that share their middle characters are
+    present.  The full order uses the counts themselves, the next one the number
+    of different characters in front; below that, all characters are as likely.
+    """
+    def level(contexts: np.ndarray, seen: np.ndarray, below: np.ndarray | float) -> np.ndarray:
+        _, own = np.unique(contexts, return_inverse=True)
+        off = DISCOUNTS[np.minimum(seen, len(DISCOUNTS) - 1)]
+        total = np.bincount(own, seen)
+        return (seen - off) / total[own] + (np.bincount(own, off) / total)[own] * below
 
-def ngram_codes(text: str) -> np.ndarray:
-    """Every n-gram of letter classes in a text, packed into one number each."""
-    points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    classes = np.where(points < len(_CLASS), _CLASS[np.minimum(points, len(_CLASS) - 1)], 27)
-    count = len(classes) - ORDER + 1
-    codes = np.zeros(max(count, 0), dtype=np.int32)
-    for n in range(ORDER):
-        codes = codes * CLASSES + classes[n: n + len(codes)]
-    return codes
+    shorter, at, fronts = np.unique(ngrams & (1 << 48) - 1, return_inverse=True, return_counts=True)
+    return level(ngrams >> 16, counts, level(shorter >> 16, fronts, 1 / alphabet)[at])
 
 
-@dataclass(frozen=True)
-class Level:
-    """N-grams of one length in sorted order with their log2 probabilities, and contexts with their back-off."""
+def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and the length of each list."""
+    lists = column.combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy())
 
-    ngrams: np.ndarray
-    log_probability: np.ndarray
-    contexts: np.ndarray
-    back_off: np.ndarray
 
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values))
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
+def in_buckets(codes: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams ordered by bucket, their counts, the buckets used, and the number of n-grams in each."""
+    ngrams, counts = np.unique(np.concatenate(codes), return_counts=True)
+    bucket = ((ngrams >> 16 & 0xFFFFFFFF) * 0x9E3779B1 >> 20 & 0x7FFFFFFF) % buckets
+    order = np.argsort(bucket, kind="stable")
+    return ngrams[order], counts[order], *np.unique(bucket, return_counts=True)
 
-def kneser_ney(ngrams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """A modified Kneser-Ney model, from single letters up to the full order.
 
-    The highest order uses the counts themselves, lower ones the number of
-    different letters seen in front of an n-gram.
+def ngram_bits(dealt: DataFrame, buckets: int) -> DataFrame:
+    """For each part, language and bucket the bits (-log2 of the probability) of its n-grams, as ``in_buckets`` orders them.
+
+    N-grams that share their middle characters meet in one bucket, where all
+    that their probabilities depend on is counted.
     """
-    table = np.zeros(CLASSES**ORDER)
-    table[ngrams] = counts
-    tables = [table]
-    for _ in range(ORDER - 1):
-        table = (table.reshape(CLASSES, -1) > 0).sum(axis=0).astype(float)
-        tables.append(table)
-    lower, levels = np.full(1, 1 / CLASSES), []
-    for table in reversed(tables):
-        seen = [max(int((table == n).sum()), 1) for n in (1, 2, 3, 4)]
-        y = seen[0] / (seen[0] + 2 * seen[1])
-        discounts = np.clip([0] + [n - (n + 1) * y * seen[n] / seen[n - 1] for n in (1, 2, 3)], 0, [0, 0.95, 1.9, 2.85])
-        off = discounts[np.minimum(table, 3).astype(int)]
-        rows, taken = table.reshape(-1, CLASSES), off.reshape(-1, CLASSES).sum(axis=1)
-        total = rows.sum(axis=1)
-        weight = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
-        below = np.tile(lower.reshape(-1, CLASSES) if len(lower) > 1 else np.full((1, CLASSES), lower[0]),
-                        (max(1, len(table) // max(len(lower), CLASSES)), 1))
-        probability = ((rows - off.reshape(-1, CLASSES)) / np.maximum(total, 1)[:, None] + weight[:, None] * below).ravel()
-        known, contexts = np.flatnonzero(table), np.flatnonzero(total)
-        levels.append(Level(known.astype(np.int32), np.log2(probability[known]).astype(np.float32),
-                            contexts.astype(np.int32), np.log2(np.maximum(weight[contexts], 1e-9)).astype(np.float32)))
-        lower = probability
-    return levels
-
-
-def bits_per_letter(levels: list[Level], codes: np.ndarray) -> float:
-    """Cross-entropy of a text's n-grams under a model; its perplexity is two to this power."""
-    total, left = 0.0, codes
-    for length in range(len(levels), 0, -1):
-        level = levels[length - 1]
-        at, found = _find(level.ngrams, left)
-        total -= float(level.log_probability[at[found]].sum(dtype=float)) if len(level.ngrams) else 0.0
-        left = left[~found]
-        if not len(left):
-            return total / len(codes)
-        at, found = _find(level.contexts, left // CLASSES)
-        total -= float(level.back_off[at[found]].sum(dtype=float)) if len(level.contexts) else 0.0
-        left = left % CLASSES ** (length - 1)
-    return (total + len(left) * np.log2(CLASSES)) / len(codes)
-
-
-def count_ngrams(documents: DataFrame, languages: list[str]) -> DataFrame:
-    """Counts of every n-gram in all documents: language (of the given ones, else ''), ngram, count."""
-    prepare_workers(documents.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                table = tables.setdefault(lang, np.zeros(CLASSES**ORDER, dtype=np.int64))
-                codes = ngram_codes(text.as_py())
-                if len(codes) > 50_000:
-                    table += np.bincount(codes, minlength=len(table))
-                else:
-                    np.add.at(table, codes, 1)
-        for lang, table in tables.items():
-            seen = np.flatnonzero(table)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(table[seen], pa.int64())],
-                names=["language", "ngram", "count"])
-
-    texts = documents.where("text is not null").select(_language(languages), "text")
-    parts = texts.mapInArrow(count, "language string, ngram int, count long")
-    return parts.groupBy("language", "ngram").agg(F.sum("count").alias("count"))
-
-
-def _language(languages: list[str]) -> Column:
-    return F.when(F.col("lang").isin(languages), F.col("lang")).otherwise(F.lit(ANY_LANGUAGE)).alias("language")
+    def count(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        found: dict[str, list[np.ndarray]] = {}
+        for lang, text in zip(texts["language"].to_pylist(), texts["text"].to_pylist()):
+            found.setdefault(lang, []).append(ngram_codes(text or ""))
+        out = []
+        for lang, codes in found.items():
+            ngrams, counts, used, lengths = in_buckets(codes, buckets)
+            out.append(pa.table({
+                "bucket": pa.array(used, pa.int64()), "part": pa.array(np.full(len(used), key[0].as_py()), pa.int64()),
+                "language": pa.array([lang] * len(used), pa.string()),
+                "ngrams": _lists(ngrams, lengths), "counts": _lists(counts, lengths)}))
+        return pa.concat_tables(out)
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        ngrams, lengths = _flat(rows["ngrams"])
+        counts, languages = _flat(rows["counts"])[0], np.array(rows["language"].to_pylist(), dtype=object)
+        of, bits = np.repeat(np.unique(languages, return_inverse=True)[1], lengths), np.zeros(len(ngrams), np.float32)
+        for n, lang in enumerate(np.unique(languages)):
+            own = of == n
+            among = own | (lang == ANY_LANGUAGE)
+            distinct, at = np.unique(ngrams[among], return_inverse=True)
+            chances = kneser_ney(distinct, np.bincount(at, counts[among]).astype(np.int64))
+            bits[own] = -np.log2(chances[at[own[among]]])
+        return rows.select(["bucket", "part", "language"]).append_column("bits", _lists(bits, lengths))
+
+    parts = dealt.groupBy("part").applyInArrow(
+        count, "bucket long, part long, language string, ngrams array<long>, counts array<long>")
+    return parts.groupBy("bucket").applyInArrow(weigh, "bucket long, part long, language string, bits array<float>")
 
 
 def word_statistics(text: str | None) -> tuple[int, int, int, int, int]:
@@ -183,99 +149,89 @@ def word_statistics(text: str | None) -> tuple[int, int, int, int, int]:
     return count, sum(map(len, words)), len(_SYMBOL.findall(text)), repeated_lines, inside
 
 
-@dataclass(frozen=True)
-class PerplexityRules:
-    """Per language: a model, and the median of its texts' bits with the spread below and above it."""
-
-    models: dict[str, list[Level]]
-    bands: dict[str, tuple[float, float, float]]
-
-    @property
-    def languages(self) -> list[str]:
-        return sorted(set(self.models) - {ANY_LANGUAGE})
+def examine(documents: DataFrame) -> DataFrame:
+    """One row per document: its id and ``key``, language, word statistics, ``letters`` scored and ``bits`` for each.
 
-
-def fit_rules(documents: DataFrame) -> PerplexityRules:
-    """Count all documents' n-grams, build the models, and take each language's band from all its documents."""
+    ``bits`` is the cross-entropy (perplexity is two to this power), null for short texts.
+    """
     spark = documents.sparkSession
-    common = documents.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [r["lang"] for r in common.limit(MAX_LANGUAGES).collect()]
-    counts = count_ngrams(documents, languages).toPandas()  # at most CLASSES**ORDER rows per language
-    whole = counts.groupby("ngram", as_index=False)["count"].sum()
-    models = {lang: kneser_ney(own["ngram"].to_numpy(), own["count"].to_numpy())
-              for lang, own in counts.groupby("language") if lang != ANY_LANGUAGE}
-    models[ANY_LANGUAGE] = kneser_ney(whole["ngram"].to_numpy(), whole["count"].to_numpy())
-    scored = cut_lineage(score_bits(documents, PerplexityRules(models, {})).where("bits is not null"))
+    prepare_workers(spark)
+    size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_LETTERS)
+    buckets = 64 + parts // 8  # few, as each part sends a row to each bucket
+    dealt = documents.select(
+        "doc_id", "text", F.coalesce("lang", F.lit(ANY_LANGUAGE)).alias("language"), document_key(documents).alias("key"),
+        F.pmod(F.hash(*documents.columns), F.lit(parts)).cast("long").alias("part"))
+
+    def score(texts: pa.Table, model: pa.Table) -> pa.Table:
+        bits, lengths = _flat(model.sort_by("bucket")["bits"])
+        of = np.repeat(np.array(model.sort_by("bucket")["language"].to_pylist(), dtype=object), lengths)
+        languages, contents = np.array(texts["language"].to_pylist(), dtype=object), texts["text"].to_pylist()
+        coded, known = [ngram_codes(text or "") for text in contents], {}
+        for lang in set(languages):
+            ngrams = in_buckets([coded[n] for n in np.flatnonzero(languages == lang)], buckets)[0]
+            order = np.argsort(ngrams)
+            known[lang] = ngrams[order], bits[of == lang][order]
+        out = []
+        for lang, text, codes in zip(languages, contents, coded):
+            mean = None
+            if len(codes) >= MIN_SCORED:
+                keys, values = known[lang]
+                mean = float(values[np.searchsorted(keys, codes)].mean(dtype=float))
+            out.append((*word_statistics(text), len(codes), mean))
+        types = [pa.int64()] * 6 + [pa.float64()]
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "letters", "bits"]
+        found = texts.select(["doc_id", "key", "language"])
+        for name, kind, column in zip(names, types, zip(*out)):
+            found = found.append_column(name, pa.array(column, kind))
+        return found
+
+    model = ngram_bits(dealt, buckets)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
+        score, f"doc_id {kind}, key long, language string, n_words long, word_chars long, n_symbols long, "
+               "n_dup_lines long, n_repeat_words long, letters long, bits double")
+
+
+def document_key(documents: DataFrame) -> Column:
+    """A number that only rows with the same content share."""
+    return F.xxhash64(*documents.columns)
+
+
+def language_bands(examined: DataFrame) -> DataFrame:
+    """Per language: the median of its texts' bits, and the spread ``below`` and ``above`` it."""
+    scored = examined.where("bits is not null")
     middle = scored.groupBy("language").agg(F.percentile_approx("bits", 0.5, 10_000).alias("median"))
     apart = scored.join(F.broadcast(middle), "language").withColumn(
         "apart", (F.col("bits") - F.col("median")) * F.sqrt("letters"))
     spread = apart.groupBy("language").agg(
         F.first("median").alias("median"), F.percentile_approx("apart", [0.1587, 0.8413], 10_000).alias("q"))
-    bands = {r["language"]: (r["median"], max(-r["q"][0], LEAST_SPREAD), max(r["q"][1], LEAST_SPREAD))
-             for r in spread.collect()}  # a row per language with a model
-    return PerplexityRules(models, bands)
-
-
-def within_band(bits: float, letters: int, band: tuple[float, float, float]) -> bool:
-    """Whether a text's bits per letter are usual for its language and length."""
-    median, below, above = band
-    return -SPREADS * below <= (bits - median) * letters**0.5 <= SPREADS * above
-
-
-def score_bits(documents: DataFrame, rules: PerplexityRules) -> DataFrame:
-    """``language`` (whose model is used), ``letters`` and ``bits`` per letter (null for short texts) of each document."""
-    spark = documents.sparkSession
-    prepare_workers(spark)
-    models = spark.sparkContext.broadcast(rules.models)  # bounded by classes, order and languages
+    return spread.select("language", "median", F.greatest(-F.col("q")[0], F.lit(LEAST_SPREAD)).alias("below"),
+                         F.greatest(F.col("q")[1], F.lit(LEAST_SPREAD)).alias("above"))
 
-    @F.pandas_udf("double")
-    def bits(languages: pd.Series, texts: pd.Series) -> pd.Series:
-        out = []
-        for lang, text in zip(languages, texts):
-            codes = ngram_codes(text or "")
-            out.append(bits_per_letter(models.value[lang], codes) if len(codes) >= MIN_SCORED else None)
-        return pd.Series(out, dtype=float)
-
-    return documents.select(_language(rules.languages), F.length("text").alias("letters"), bits(_language(rules.languages), F.col("text")).alias("bits"))
 
-
-def judge_quality(documents: DataFrame, rules: PerplexityRules | None = None) -> DataFrame:
-    """The documents' columns in a struct ``document``, with their statistics and the verdict ``kept``.
+def judge_quality(documents: DataFrame) -> DataFrame:
+    """One row per document: its id and ``key``, its statistics and the verdict ``kept``.
 
     Base rules come first: at least 50 words, and at most half of them in
     repeated 3-word windows.  Then a text must lie within the perplexity band of
     its language.  Null and empty texts fail the base rules.
     """
-    spark = documents.sparkSession
-    rules = rules or fit_rules(documents)
-    shared = spark.sparkContext.broadcast(rules)  # bounded by classes, order and languages
-
-    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                  "base_failed boolean, bits double, kept boolean")
-    def judge(languages: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for lang, text in zip(languages, texts):
-            stats = word_statistics(text)
-            failed = stats[0] < 50 or 100 * stats[4] > 50 * stats[0]
-            codes = ngram_codes(text or "")
-            bits = bits_per_letter(shared.value.models[lang], codes) if len(codes) >= MIN_SCORED else None
-            band = shared.value.bands.get(lang)
-            usual = bits is None or band is None or within_band(bits, len(text), band)
-            out.append((*stats, failed, bits, usual and not failed))
-        return pd.DataFrame(out, columns=[
-            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "bits", "kept"])
-
-    verdict = judge(_language(rules.languages), F.col("text"))
-    return documents.select(F.struct(*documents.columns).alias("document"), verdict.alias("v")).select("document", "v.*")
+    examined = cut_lineage(examine(documents))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    apart = (F.col("bits") - F.col("median")) * F.sqrt("letters")
+    usual = F.coalesce(apart.between(-SPREADS * F.col("below"), SPREADS * F.col("above")), F.lit(True))
+    judged = examined.join(F.broadcast(language_bands(examined)), "language", "left")  # a row per language
+    return judged.withColumn("base_failed", failed).withColumn("kept", usual & ~failed)
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
     """One row per document: its word statistics, whether the base rules failed, and whether it is kept."""
     return judge_quality(documents).select(
-        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "bits")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits")
 
 
 def keep_fluent(documents: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their own columns."""
-    return judge_quality(documents).where("kept").select("document.*")
+    kept = judge_quality(documents).where("kept").select(F.col("key").alias("kept_key"))
+    return documents.join(kept, document_key(documents) == F.col("kept_key"), "left_semi")

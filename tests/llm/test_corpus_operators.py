@@ -154,11 +154,22 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark, nothing):
 
 def test_kneser_ney_is_a_distribution():
     rng = np.random.default_rng(2)
-    codes = perplexity.ngram_codes("".join(rng.choice(list("abcd "), 3000)))
-    levels = perplexity.kneser_ney(*np.unique(codes, return_counts=True))
-    context = int(codes[0]) // perplexity.CLASSES * perplexity.CLASSES
-    chances = [2 ** -perplexity.bits_per_letter(levels, np.array([context + n])) for n in range(perplexity.CLASSES)]
-    assert abs(sum(chances) - 1) < 1e-3
+    ngrams, counts = np.unique(perplexity.ngram_codes("".join(rng.choice(list("abcd "), 9000))), return_counts=True)
+    chances = perplexity.kneser_ney(ngrams, counts, alphabet=5)
+    contexts, at, followers = np.unique(ngrams >> 16, return_inverse=True, return_counts=True)
+    assert len(contexts) == 125 and (followers == 5).all()
+    assert np.abs(np.bincount(at, chances) - 1).max() < 1e-9
+
+
+def test_perplexity_tells_shuffled_letters_in_any_script(spark):
+    rng = random.Random(12)
+    # Made-up Russian prose, and the same with the letters inside words shuffled.
+    words = ["".join(rng.choices("пре ста ние ого при ско ова тель".split(), k=rng.randint(1, 3))) for _ in range(60)]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(120)]
+    texts += [" ".join("".join(rng.sample(w, len(w))) for w in t.split()) for t in texts[:4]]
+    rows = [(n, t, "ru", "", 0, "", 0) for n, t in enumerate(texts)]
+    kept = {r["doc_id"] for r in perplexity.keep_fluent(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert kept == set(range(120))
 
 
 def test_quality_classifier_finds_junk_without_labels(spark, nothing):
