@@ -30,7 +30,7 @@ DISCOUNTS = np.array([0, 0.75, 1.2, 1.5])
 PART_LETTERS = 8_000_000
 #: A band reaches this many spreads (about one standard deviation) to either side of the median.  Chance
 #: deviations shrink with the square root of a text's length, so spreads are in bits times that root.
-SPREADS = 10.0
+SPREADS = 3.0
 LEAST_SPREAD = 1.0
 #: Texts with fewer n-grams say too little for a verdict by perplexity.
 MIN_SCORED = 200
@@ -39,11 +39,17 @@ ANY_LANGUAGE = ""
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
+_IS_SIGN = np.array([not (chr(c).isalnum() or chr(c).isspace()) for c in range(ALPHABET)])
 
 
 def ngram_codes(text: str) -> np.ndarray:
-    """Every n-gram of characters in a text, packed into one number each."""
+    """Every n-gram of characters in a text, packed into one number each.
+
+    A run of the same sign counts as one: after the first, the others are easy to
+    predict and would make a text full of signs look usual.
+    """
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) % ALPHABET
+    points = points[np.append(True, (points[1:] != points[:-1]) | ~_IS_SIGN[points[1:]])] if len(points) else points
     count = max(len(points) - ORDER + 1, 0)
     codes = np.zeros(count, dtype=np.int64)
     for n in range(ORDER):

@@ -266,3 +266,14 @@ def test_held_out_pages_are_labelled_right():
     model, pages = html_text.default_model(), html_text.labelled_pages(80, seed=99)
     wrong = sum(a != b.label for p in pages for a, b in zip(model.decode(html_text.block_features(p)), p))
     assert wrong <= 0.01 * sum(map(len, pages))
+
+
+def test_perplexity_rejects_words_with_runs_of_signs(spark):
+    rng = random.Random(21)
+    texts = [prose(rng, 150) for _ in range(120)]
+    # Made-up junk: words of the language, each with a run of one sign.
+    texts += [" ".join(w + rng.choice(["***", "&&&", "###", "$$$"]) for w in prose(rng, 60).split()) for _ in range(8)]
+    rows = [(n, t, "en", "", 0, "", 0) for n, t in enumerate(texts)]
+    kept = {r["doc_id"] for r in perplexity.keep_fluent(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert kept == set(range(120))
+    assert perplexity.ngram_codes("the&&& cat").tolist() == perplexity.ngram_codes("the& cat").tolist()
