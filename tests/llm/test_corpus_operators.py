@@ -277,3 +277,20 @@ def test_perplexity_rejects_words_with_runs_of_signs(spark):
     kept = {r["doc_id"] for r in perplexity.keep_fluent(spark.createDataFrame(rows, DOCUMENTS)).collect()}
     assert kept == set(range(120))
     assert perplexity.ngram_codes("the&&& cat").tolist() == perplexity.ngram_codes("the& cat").tolist()
+
+
+def many_languages(count, texts):
+    """Made-up texts in made-up languages, each with its own syllables; the last languages have fewer texts."""
+    rng, rows = random.Random(33), []
+    for n in range(count):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        for _ in range(texts + (n < count // 2)):
+            words = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(70)]
+            rows.append((len(rows), " ".join(words), f"l{n:02}", "", 0, "", 0))
+    return rows
+
+
+def test_every_language_has_its_own_perplexity_band(spark):
+    rows = many_languages(20, 4) + [(900, prose(random.Random(1)), None, "", 0, "", 0)]
+    examined = perplexity.examine(spark.createDataFrame(rows, DOCUMENTS))
+    assert {r["language"] for r in perplexity.language_bands(examined).collect()} == {f"l{n:02}" for n in range(20)} | {""}
