@@ -294,3 +294,13 @@ def test_every_language_has_its_own_perplexity_band(spark):
     rows = many_languages(20, 4) + [(900, prose(random.Random(1)), None, "", 0, "", 0)]
     examined = perplexity.examine(spark.createDataFrame(rows, DOCUMENTS))
     assert {r["language"] for r in perplexity.language_bands(examined).collect()} == {f"l{n:02}" for n in range(20)} | {""}
+
+
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    rows = many_languages(40, 8) + [(900, None, "l00", "", 0, "", 0), (901, "12 !?", None, "", 0, "", 0)]
+    frame = spark.createDataFrame(rows + rows[:1], DOCUMENTS)
+    found = sorted(map(tuple, language.predict_languages(frame).collect()))
+    assert len(found) == len(rows) + 1
+    assert [r[2] for r in found] == sorted([r[2] for r in rows[:1] + rows[:-2]]) + ["und", "und"]
+    monkeypatch.setattr(language, "DICTIONARIES", 64)
+    assert sorted(map(tuple, language.predict_languages(frame).collect())) == found
