@@ -22,7 +22,7 @@ from framewise.llm.workers import prepare_workers
 GOOD, NOTHING, BAD = 1, 0, -1
 #: The labellers are set so that at most this share of good documents gets a vote for bad.
 FALSE_ALARMS = 0.002
-#: Documents that the scorer is trained on, at most (those with the smallest hash of their text).
+#: Documents that the scorer is trained on, at most (those with the smallest hash).
 TRAINING_DOCUMENTS = 5_000
 BUCKETS = 1 << 16
 #: Letters and words added to a text's length, so that a short text stays near the average verdict.
@@ -122,6 +122,20 @@ def fit_scorer(row: np.ndarray, column: np.ndarray, value: np.ndarray, targets:
     return weights
 
 
+def hash_bound(count: int) -> int:
+    """The 64-bit hash up to which twice as many of ``count`` documents are expected as the training takes."""
+    return min(2**64, 2**65 * TRAINING_DOCUMENTS // max(count, 1)) - 2**63 - 1
+
+
+def training_sample(texts: DataFrame, count: int) -> DataFrame:
+    """The documents with the smallest hash among ``count``, as many as the training takes."""
+    order, bound = F.xxhash64(*texts.columns), hash_bound(count)
+    near = texts.select(order.alias("hash")).where(F.col("hash") <= bound).toPandas()["hash"].to_numpy()
+    if len(near) > TRAINING_DOCUMENTS:
+        bound = int(np.partition(near, TRAINING_DOCUMENTS - 1)[TRAINING_DOCUMENTS - 1])
+    return texts.where(order <= bound)
+
+
 def fit_quality(documents: DataFrame) -> np.ndarray:
     """Scorer weights for a corpus: votes on every document, then training on a bounded sample."""
     prepare_workers(documents.sparkSession)
@@ -140,9 +154,7 @@ def fit_quality(documents: DataFrame) -> np.ndarray:
         return np.zeros(BUCKETS)
     counts = np.array([g["count"] for g in groups], dtype=float)
     labels = fit_labellers(np.array([g["votes"] for g in groups]), counts)
-    share = min(1.0, TRAINING_DOCUMENTS / max(counts.sum(), 1))
-    chance = F.pmod(F.xxhash64(*documents.columns), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = texts.where(chance).select(examine("text").alias("e")).select("e.*").toPandas()
+    sample = training_sample(texts, int(counts.sum())).select(examine("text").alias("e")).select("e.*").toPandas()
     if not len(sample):
         return np.zeros(BUCKETS)
     targets = labels.posterior(np.stack(sample["votes"]))

@@ -304,3 +304,12 @@ def test_every_labelled_language_is_learned(spark, monkeypatch):
     assert [r[2] for r in found] == sorted([r[2] for r in rows[:1] + rows[:-2]]) + ["und", "und"]
     monkeypatch.setattr(language, "DICTIONARIES", 64)
     assert sorted(map(tuple, language.predict_languages(frame).collect())) == found
+
+
+def test_quality_training_sample_at_every_size(spark, monkeypatch):
+    for count in (10**4, 10**10, 10**15):
+        assert (quality.hash_bound(count) + 1 + 2**63) / 2**64 * count == pytest.approx(min(count, 2 * quality.TRAINING_DOCUMENTS), rel=0.01)
+    monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 40)
+    texts = spark.range(1000).select("id", F.col("id").cast("string").alias("text"))
+    smallest = texts.orderBy(F.xxhash64("id", "text")).limit(40)
+    assert set(quality.training_sample(texts, 1000).collect()) == set(smallest.collect())
