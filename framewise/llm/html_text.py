@@ -25,6 +25,11 @@ BUCKETS = 1 << 12
 TRAINING_PAGES = 400
 #: Elements whose text a reader never sees.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "textarea"}
+#: Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound head html link meta noscript script style template title".split())
+#: Elements that end a drawing left open.
+ENDS_DRAWING = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li listing menu "
+                  "meta nobr ol p pre ruby s small span strike strong sub sup table tt u ul var".split())
 #: Elements that stay inside a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span "
              "strike strong sub sup time tt u var wbr".split())
@@ -61,12 +66,18 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self._open: list[_Open] = []
         self._text: list[str] = []
-        self._linked = self._links = self._hidden = 0
+        self._hidden: list[str] = []
+        self._linked = self._links = 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in HIDDEN:
+        inside = self._hidden[-1] if self._hidden else ""
+        while self._hidden and tag in ENDS_DRAWING and self._hidden[-1] == "svg":
+            self._hidden.pop()
+        if inside == "head" and tag not in IN_HEAD:
+            self._hidden.pop()
+        if tag in HIDDEN or inside == "svg" and tag == "foreignobject":
             self._flush()
-            self._hidden += tag not in VOID
+            self._hidden.append(tag)
             return
         if tag == "a":
             self._links += 1
@@ -75,7 +86,7 @@ class _Blocks(HTMLParser):
                 self._text.append("\n")
             return
         self._flush()
-        self._hidden = 0 if tag == "body" else self._hidden
+        self._hidden = [] if tag == "body" else self._hidden
         for closed in ({"p"} | CLOSES.get(tag, set())):
             if self._open and self._open[-1].tag == closed:
                 self._open.pop()
@@ -87,8 +98,9 @@ class _Blocks(HTMLParser):
             self._open.append(_Open(tag, marks, None if label is None else int(label)))
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN:
-            self._hidden = max(0, self._hidden - 1)
+        if tag in HIDDEN or tag == "foreignobject":
+            if tag in self._hidden:
+                del self._hidden[len(self._hidden) - 1 - self._hidden[::-1].index(tag):]
         elif tag == "a":
             self._links = max(0, self._links - 1)
         elif tag not in INLINE:
@@ -98,6 +110,8 @@ class _Blocks(HTMLParser):
                 del self._open[at:]
 
     def handle_data(self, data):
+        if self._hidden == ["head"] and data.strip():
+            self._hidden = []
         if not self._hidden:
             self._text.append(data)
             self._linked += len(data.strip()) * bool(self._links)

@@ -313,3 +313,13 @@ def test_quality_training_sample_at_every_size(spark, monkeypatch):
     texts = spark.range(1000).select("id", F.col("id").cast("string").alias("text"))
     smallest = texts.orderBy(F.xxhash64("id", "text")).limit(40)
     assert set(quality.training_sample(texts, 1000).collect()) == set(smallest.collect())
+
+
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><p>Some text.", "<head><title>T</title>Some text.", "<head><meta name=a><b>Some</b> text.",
+    "<body><svg><path d=''><p>Some text.</p>", "<svg><g><svg><title>T</title><div>Some text.</div>",
+    "<svg><foreignObject><div>Label</div></foreignObject></svg><p>Some text.",
+    "<head><noscript><img src=x>T</noscript><style>p {}</style></head><p>Some text.",
+])
+def test_hidden_elements_end_where_a_browser_ends_them(page):
+    assert [b.text for b in html_text.leaf_blocks(page)] == ["Some text."]
