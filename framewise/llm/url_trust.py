@@ -20,8 +20,10 @@ from framewise.session import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
-#: Steps along links, and steps between two checkpoints.
-STEPS, STEPS_STORED = 12, 4
+#: Steps along links between two checkpoints.
+STEPS_STORED = 4
+#: Trust and distrust are settled when they change between two checkpoints by at most this share of the seeds' sum.
+TOLERANCE = 1e-6
 #: A host is blocked when its distrust exceeds this many times its trust.
 THRESHOLD = 1.0
 #: The host of each absolute link in a page.
@@ -71,7 +73,8 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
     ``seeds`` has host, trust and distrust.  In each step a host passes on what it
     has, in proportion to its links: trust to the hosts it links to, distrust to
-    those that link to it.
+    those that link to it.  This goes on until the values are settled and no
+    further host is reached.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"), "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("host"), F.col("from_host").alias("next"), "links")
@@ -81,13 +84,19 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     start = cut_lineage(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("trust").cast("double"), F.lit("distrust"), F.col("distrust").cast("double"))).alias("kind", "mass")
     ).where("mass > 0"))
-    now = start
-    for step in range(1, STEPS + 1):
-        moved = now.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("mass") * F.col("share")).alias("mass"))
-        back = start.select("kind", "host", ((1 - DAMPING) * F.col("mass")).alias("mass"))
-        now = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-        if step % STEPS_STORED == 0:
-            now = cut_lineage(now)
+    back = start.select("kind", "host", ((1 - DAMPING) * F.col("mass")).alias("mass"))
+    allowed = TOLERANCE * (start.agg(F.sum("mass")).first()[0] or 0.0)
+    now, settled = back, False
+    while not settled:
+        before = now
+        for _ in range(STEPS_STORED):
+            moved = now.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("mass") * F.col("share")).alias("mass"))
+            now = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+        now = cut_lineage(now)
+        both = now.unionByName(before.withColumn("mass", -F.col("mass"))).groupBy("kind", "host")
+        change, reached = both.agg(F.sum("mass").alias("mass"), F.count("*").alias("times")).agg(
+            F.sum(F.abs("mass")), F.count_if(F.col("times") == 1)).first()
+        settled = (change or 0.0) <= allowed and not reached
     part = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
     return now.groupBy("host").agg(part("trust"), part("distrust"))
 

@@ -323,3 +323,10 @@ def test_quality_training_sample_at_every_size(spark, monkeypatch):
 ])
 def test_hidden_elements_end_where_a_browser_ends_them(page):
     assert [b.text for b in html_text.leaf_blocks(page)] == ["Some text."]
+
+
+def test_distrust_reaches_hosts_far_from_any_rule(spark):
+    pages = [(n, f"http://h{n}.net/", f"<a href='http://h{n + 1}.net/'>x</a>") for n in range(20)]
+    pages += [(20, "http://h20.net/", "<a href='http://b.com/de/1'>x</a>"), (21, "http://b.com/de/1", "")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["verdict"] for r in url_trust.filter_pages(frame).collect()} == {"block"}
