@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.llm import bpe, html_text, language, packing, perplexity, quality, shingle_join, topk, url_trust
+from framewise.llm import bpe, html_text, language, packing, perplexity, quality, shingle_join, topk, toxicity, url_trust
 from framewise.session import read_table
 
 
@@ -51,3 +51,8 @@ def run_extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their 3-word shingles."""
     return shingle_join.near_duplicates(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    return toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
