@@ -50,7 +50,6 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     return joined.withColumn(out_col, best).drop("_block", "_local", "_prefix")
 
 
-HOT_GROUP_SHARE = 0.05
 HOT_GROUP_ROWS = 1_000_000
 
 
@@ -59,32 +58,25 @@ def group_key(group_cols: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
 
 
-def hot_group_sizes(df: DataFrame, group_cols: list[str], share: float = HOT_GROUP_SHARE,
-                    min_rows: int = HOT_GROUP_ROWS) -> dict[str, int]:
+def hot_group_sizes(df: DataFrame, group_cols: list[str], min_rows: int = HOT_GROUP_ROWS) -> dict[str, int]:
     """Row counts of the groups holding more than ``min_rows`` rows, by ``group_key``.
 
-    Candidates come from a frequent-items pass (at most about 1/share of
-    them, merged without a shuffle) and are recounted exactly.
+    There is at most one such group for every ``min_rows`` rows.
     """
-    keyed = df.select(group_key(group_cols).alias("_g"))
-    candidates = [k for k in keyed.stat.freqItems(["_g"], share).first()[0] if k is not None]
-    if not candidates:
-        return {}
-    counts = keyed.filter(F.col("_g").isin(candidates)).groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
-    return {r["_g"]: r["n"] for r in counts.filter(F.col("n") > min_rows).collect()}
+    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_rows)
+    return {r["_g"]: r["_n"] for r in counts.select(group_key(group_cols).alias("_g"), "_n").collect()}
 
 
-def hot_groups(df: DataFrame, group_cols: list[str], share: float = HOT_GROUP_SHARE,
-               min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+def hot_groups(df: DataFrame, group_cols: list[str], min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
     """Groups holding more than ``min_rows`` rows, as a small DataFrame of their keys (or None)."""
-    big = hot_group_sizes(df, group_cols, share, min_rows)
+    big = hot_group_sizes(df, group_cols, min_rows)
     if not big:
         return None
     return df.sparkSession.createDataFrame([(g,) for g in big], "_g string")
 
 
 def row_numbers(df: DataFrame, group_cols: list[str], order: list[Column], out_col: str,
-                share: float = HOT_GROUP_SHARE, min_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                min_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add ``out_col``: 1-based position of each row within its group in ``order``.
 
     Ordinary groups use one window.  Groups with more than ``min_rows`` rows
@@ -92,12 +84,12 @@ def row_numbers(df: DataFrame, group_cols: list[str], order: list[Column], out_c
     tasks; each task numbers its slice and adds the rows of the group held by
     earlier slices, taken from a table with one row per (group, slice).
     """
-    hot = hot_groups(df, group_cols, share, min_rows)
+    hot = hot_groups(df, group_cols, min_rows)
     w = Window.partitionBy(*group_cols).orderBy(*order)
     if hot is None:
         return df.withColumn(out_col, F.row_number().over(w))
     tagged = df.withColumn("_g", group_key(group_cols))
-    # The hot key list is bounded by 1/share, so it is safe to broadcast.
+    # One key for every min_rows rows at most, so the list is safe to broadcast.
     cold = tagged.join(F.broadcast(hot), "_g", "left_anti").withColumn(out_col, F.row_number().over(w))
     big = tagged.join(F.broadcast(hot), "_g", "left_semi")
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,6 +14,7 @@ EXPORT_OPTIONS: dict[str, str] = {
     "header": "true",
     "escape": '"',
     "quote": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -3,10 +3,10 @@
 A load works in four steps:
 
 1. clean the feed and keep rows whose id is not in the ledger (anti join);
-2. checkpoint those rows, so the anti join is evaluated once and never again
-   against a ledger that already holds its own output;
-3. write them as window batches into a new ``load=<id>`` folder of staging,
-   one sub-folder per exact (source_type, source_id, window) key;
+2. fix those rows, so that they are never looked up again in a ledger that
+   already holds them;
+3. write them as window batches into a new ``load=<id>`` folder of staging, with
+   an index from each (source_type, source_id, window) to its file;
 4. only then append their ids to the ledger under the same load id.
 
 A crash between 3 and 4 leaves a load folder with no ledger part; the next
@@ -33,62 +33,67 @@ from framewise.plans.storage import (
 )
 from framewise.schemas import BATCH_KEY, CLEAN_COLUMNS, CLEAN_SCHEMA
 
-BATCH_DIR_COLUMN = "batch"
+#: Rows in a staged file, about (some 150 MB of text).
+FILE_ROWS = 500_000
+#: Cleaned rows up to which a load takes their ids to the ledger instead of shuffling the ledger.
+FEW_ROWS = 1_000_000
+#: Folder of a load's batch index; readers of the staged rows pass over names that start with '_'.
+INDEX = "_batches"
 
 
-def batch_folder_key() -> Column:
-    """Folder name of a batch: a digest of the exact key, so distinct keys never share one.
+def batch_digest() -> Column:
+    """A digest of the exact batch key, so that keys which differ only by a separator stay apart."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in BATCH_KEY])), 256)
 
-    Names that differ only by spaces, underscores, slashes or commas, and names
-    too long for a file system, all get their own short folder.
-    """
-    key = F.to_json(F.struct(*[F.col(c) for c in BATCH_KEY]))
-    return F.substring(F.sha2(key, 256), 1, 32)
 
+def write_window_batches(rows: DataFrame, folder: str, mode: str = "errorifexists",
+                         file_rows: int = FILE_ROWS) -> None:
+    """Write clean rows as headerless 35-column CSV with an index of the batches in each file.
 
-HOT_BATCH_SHARE = 0.02
-HOT_BATCH_ROWS = 2_000_000
+    The number of files follows the number of rows, not that of batches: a batch goes
+    whole into one file, next to others, and only one of more than ``file_rows`` rows is
+    spread over several.  Within a file the rows of a batch stand together.
+    """
+    spark = rows.sparkSession
+    keyed = rows.select(*CLEAN_COLUMNS, batch_digest().alias("_batch"))
+    sizes = keyed.groupBy("_batch").agg(F.count(F.lit(1)).alias("_rows"))
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    files = max(1, -(-(total or 0) // file_rows))
+    salt = F.lit(0)
+    if (largest or 0) > file_rows:
+        # At most one entry for every file_rows rows.
+        large = sizes.where(F.col("_rows") > file_rows).select("_batch", F.ceil(F.col("_rows") / file_rows).alias("_files"))
+        keyed = keyed.join(F.broadcast(large), "_batch", "left")
+        salt = F.pmod(F.xxhash64("detection_id"), F.coalesce("_files", F.lit(1)))
+    keyed = keyed.withColumn("_salt", salt)
+    # The number that hash partitioning gives, so that every task writes one file.
+    spread = keyed.repartition(files, "_batch", "_salt").withColumn(
+        "file", F.pmod(F.hash("_batch", "_salt"), F.lit(files))).sortWithinPartitions("file", *BATCH_KEY)
+    # Static: overwriting removes all earlier batches, not only those that occur again.
+    writer = csv_writer(spread.select(*CLEAN_COLUMNS, "file")).option("partitionOverwriteMode", "static")
+    writer.mode(mode).partitionBy("file").csv(folder)
+    index = spread.groupBy(*BATCH_KEY, "file").agg(F.count(F.lit(1)).alias("row_count"))
+    index.write.mode("overwrite").parquet(f"{folder}/{INDEX}")
 
 
-def spread_hot_keys(df: DataFrame, key: str, share: float = HOT_BATCH_SHARE,
-                    rows_per_split: int = HOT_BATCH_ROWS) -> Column:
-    """A salt that splits very large keys over several tasks, else 0.
+def batch_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches of one load: their key, the file that holds them and their rows in it."""
+    return spark.read.parquet(f"{folder}/{INDEX}")
 
-    A frequent-items pass (merged without a shuffle) proposes the keys that
-    may hold more than ``share`` of the rows; the list is bounded by
-    1/share.  Those candidates are counted exactly, and a key is split only
-    when it holds more than ``rows_per_split`` rows, into one part per
-    ``rows_per_split`` rows, by a hash of the row's id.
-    """
-    candidates = [k for k in df.stat.freqItems([key], share).first()[0] if k is not None]
-    if not candidates:
-        return F.lit(0)
-    counts = df.filter(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()
-    parts = {r[key]: -(-r["n"] // rows_per_split) for r in counts if r["n"] > rows_per_split}
-    if not parts:
-        return F.lit(0)
-    mapping = F.create_map(*[x for k, n in parts.items() for x in (F.lit(k), F.lit(int(n)))])
-    n = mapping[F.col(key)]
-    return F.when(n.isNotNull(), F.pmod(F.xxhash64("detection_id"), n)).otherwise(F.lit(0))
 
+def read_batch(spark: SparkSession, folder: str, source_type: str, source_id: str, window_start: int) -> DataFrame:
+    """The rows of one batch of a load, from the files that hold it and no others."""
+    key = dict(zip(BATCH_KEY, (source_type, source_id, window_start)))
 
-def write_window_batches(rows: DataFrame, folder: str, mode: str = "errorifexists",
-                         partitions: int | None = None) -> None:
-    """Write clean rows as headerless 35-column CSV, one sub-folder per batch key.
+    def own(df: DataFrame) -> DataFrame:
+        for name, value in key.items():
+            df = df.where(F.col(name).eqNullSafe(F.lit(value)))
+        return df
 
-    Rows are hash-partitioned on the batch key, so a batch is written by one
-    task into one file, and tasks write in parallel however small the data.
-    A batch with millions of rows is split over several tasks (several files
-    in its folder) instead of landing in one.
-    """
-    spark = rows.sparkSession
-    keyed = rows.select(*CLEAN_COLUMNS, batch_folder_key().alias(BATCH_DIR_COLUMN))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = spread_hot_keys(keyed, BATCH_DIR_COLUMN)
-    spread = keyed.repartition(n, F.col(BATCH_DIR_COLUMN), salt)
-    # Static: overwriting removes all earlier batches, not only those that occur again.
-    writer = csv_writer(spread).option("partitionOverwriteMode", "static")
-    writer.mode(mode).partitionBy(BATCH_DIR_COLUMN).csv(folder)
+    files = [f"{folder}/file={r['file']}" for r in own(batch_index(spark, folder)).select("file").collect()]
+    if not files:
+        return spark.createDataFrame([], CLEAN_SCHEMA)
+    return own(csv_reader(spark).csv(files)).select(*CLEAN_COLUMNS)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +103,9 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return csv_reader(spark).csv(folder).select(*CLEAN_COLUMNS)
 
 
-def batch_manifest(rows: DataFrame) -> DataFrame:
-    """One row per batch key with its file name and row count."""
-    return rows.groupBy(*BATCH_KEY).agg(F.count(F.lit(1)).alias("row_count")).select(
+def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per batch of a load with its name and row count, as its index lists them."""
+    return batch_index(spark, folder).groupBy(*BATCH_KEY).agg(F.sum("row_count").alias("row_count")).select(
         *BATCH_KEY,
         batch_name(*[F.col(c) for c in BATCH_KEY]).alias("batch_name"),
         "row_count",
@@ -110,7 +115,21 @@ def batch_manifest(rows: DataFrame) -> DataFrame:
 def new_rows(clean: DataFrame, ledger_ids: DataFrame) -> DataFrame:
     """Clean rows whose id is not recorded; null or repeated ledger ids change nothing."""
     recorded = ledger_ids.select("detection_id").filter(F.col("detection_id").isNotNull())
-    return clean.join(recorded, "detection_id", "left_anti")
+    return clean.join(recorded, "detection_id", "left_anti").select(*clean.columns)
+
+
+def fixed_new_rows(clean: DataFrame, ledger_ids: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
+    """The new rows among clean ones, fixed before the ledger may change.
+
+    A load is small beside a ledger of all ids ever loaded.  Its ids are then sent to
+    the ledger, which is read where it lies; only what they find there is shuffled.
+    """
+    clean = clean.checkpoint(eager=True)
+    if clean.count() > few_rows:
+        return new_rows(clean, ledger_ids).checkpoint(eager=True)
+    asked = F.broadcast(clean.select("detection_id"))  # at most few_rows ids
+    found = ledger_ids.select("detection_id").join(asked, "detection_id", "left_semi")
+    return new_rows(clean, found.distinct().checkpoint(eager=True))
 
 
 @dataclass
@@ -145,17 +164,15 @@ def incremental_load(spark: SparkSession, text: DataFrame, staging_dir: str, led
     load_id = load_id or new_id()
     if not dry_run:
         recover_ledger(spark, staging_dir, ledger_dir)
-    fresh = new_rows(clean_detections(text), read_ids(spark, ledger_dir, base_ledgers))
+    clean, recorded = clean_detections(text), read_ids(spark, ledger_dir, base_ledgers)
     if dry_run:
-        return LoadResult(load_id, fresh, False)
-    fixed = fresh.checkpoint(eager=True)
+        return LoadResult(load_id, new_rows(clean, recorded), False)
+    fixed = fixed_new_rows(clean, recorded)
     if fixed.isEmpty():
         return LoadResult(load_id, spark.createDataFrame([], CLEAN_SCHEMA), False)
     write_window_batches(fixed, f"{staging_dir}/load={load_id}")
-    # The ledger part comes from the checkpointed rows just written, not from a
-    # second evaluation of the anti join.
     fixed.select("detection_id").write.mode("errorifexists").parquet(f"{ledger_dir}/load={load_id}")
-    return LoadResult(load_id, fixed, True)
+    return LoadResult(load_id, read_batches(spark, f"{staging_dir}/load={load_id}"), True)
 
 
 def load_summary(text: DataFrame, ledger_ids: DataFrame) -> DataFrame:
@@ -185,7 +202,7 @@ def full_refresh(spark: SparkSession, text: DataFrame, staging_root: str, ledger
     """Rebuild staging and ledger from the whole feed into new version folders.
 
     Earlier staged data and ids are not read.  Returns (staging folder, ledger
-    folder, rows); callers repoint their tables to the two folders.
+    folder, staged rows); callers repoint their tables to the two folders.
     """
     version = new_id()
     staging_dir = f"{staging_root}/v-{version}"
@@ -193,7 +210,7 @@ def full_refresh(spark: SparkSession, text: DataFrame, staging_root: str, ledger
     rows = clean_detections(text).checkpoint(eager=True)
     write_window_batches(rows, f"{staging_dir}/load={version}")
     rows.select("detection_id").write.mode("errorifexists").parquet(f"{ledger_dir}/load={version}")
-    return staging_dir, ledger_dir, rows
+    return staging_dir, ledger_dir, read_batches(spark, staging_dir)
 
 
 def staging_inventory(spark: SparkSession, staging_dir: str) -> DataFrame:

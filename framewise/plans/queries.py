@@ -324,11 +324,10 @@ def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     run, db = _workspace(spark, "full_refresh")
     warehouse.register_staging(spark, f"{db}.staging", f"{run}/staging/v-initial")
     warehouse.register_parquet(spark, f"{db}.ledger", f"{run}/ledger/v-initial", "detection_id string")
-    staging_dir, ledger_dir, rows = loading.full_refresh(spark, feed_text(spark, root), f"{run}/staging", f"{run}/ledger")
+    staging_dir, ledger_dir, _ = loading.full_refresh(spark, feed_text(spark, root), f"{run}/staging", f"{run}/ledger")
     warehouse.repoint(spark, f"{db}.staging", staging_dir)
     warehouse.repoint(spark, f"{db}.ledger", ledger_dir)
-    # The rows just written (checkpointed), rather than a re-listing of every batch folder.
-    return rows
+    return spark.table(f"{db}.staging")
 
 
 def run_merge_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +381,7 @@ def run_window_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
     run = run_dir(spark, "window_batch_manifest")
     rows = cleaning.clean_detections(feed_text(spark, root)).checkpoint(eager=True)
     loading.write_window_batches(rows, f"{run}/batches", mode="overwrite")
-    return loading.batch_manifest(rows)
+    return loading.batch_manifest(spark, f"{run}/batches")
 
 
 def run_export_detections_csv(spark: SparkSession, root: str) -> DataFrame:

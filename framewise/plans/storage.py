@@ -22,6 +22,7 @@ CSV_OPTIONS: dict[str, str] = {
     "header": "false",
     "escape": '"',
     "quote": '"',
+    "lineSep": "\n",  # else readers guess it from the data and change carriage returns
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

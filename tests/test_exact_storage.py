@@ -21,7 +21,7 @@ def clean_rows(spark, names):
     return spark.createDataFrame(rows, CLEAN_SCHEMA)
 
 
-ODD_TEXTS = ["two\nlines", "\\N", "", None, ' "quoted", padded ', "plain"]
+ODD_TEXTS = ["carriage\rreturn", "both\r\nends", "two\nlines", "\\N", "", None, ' "quoted", padded ', "plain"]
 
 
 def test_staged_text_reads_back_unchanged(spark, scratch):

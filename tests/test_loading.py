@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from framewise.operators import cleaning
 from framewise.plans import exports, loading, queries as q, warehouse
 from framewise.plans.storage import read_ids
-from framewise.schemas import CLEAN_COLUMNS, DETECTION_COLUMNS
+from framewise.schemas import BATCH_KEY, CLEAN_COLUMNS, DETECTION_COLUMNS
 
 from compare import assert_same_rows
 
@@ -68,11 +68,38 @@ def test_batches_keep_similar_names_apart_and_read_back_intact(spark, scratch):
     loading.write_window_batches(df, f"{scratch}/b")
     back = loading.read_batches(spark, f"{scratch}/b")
     assert_same_rows(back, df)
-    manifest = loading.batch_manifest(back)
+    manifest = loading.batch_manifest(spark, f"{scratch}/b")
     assert manifest.count() == len(names)
     assert manifest.filter(F.col("batch_name") == "batch_video_a_b.mp4_0_10.csv").count() == 2
 
 
+def test_files_follow_rows_and_each_batch_is_read_alone(spark, small_dir, scratch):
+    rows = cleaning.clean_detections(q.feed_text(spark, small_dir)).checkpoint()
+    total, batches = rows.count(), rows.groupBy(*BATCH_KEY).count().collect()
+    largest = max(batches, key=lambda b: b["count"])
+    for file_rows, most in ((10**6, 1), (-(-total // 3), 3), (max(1, largest["count"] // 2), total)):
+        folder = f"{scratch}/{file_rows}"
+        loading.write_window_batches(rows, folder, file_rows=file_rows)
+        files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".csv")]
+        assert len(files) <= most
+        index = loading.batch_index(spark, folder)
+        assert index.agg(F.sum("row_count")).first()[0] == total
+        for b in [largest, *batches[:3]]:
+            alone = loading.read_batch(spark, folder, b["source_type"], b["source_id"], b["batch_window_start"])
+            assert alone.count() == b["count"]
+        parts = index.where(F.col("source_id") == largest["source_id"]).where(
+            F.col("batch_window_start") == largest["batch_window_start"]).count()
+        assert parts > 1 if file_rows < largest["count"] else parts == 1
+    assert loading.read_batch(spark, folder, "video", "no such source", 0).count() == 0
+
+
+def test_small_and_large_loads_find_the_same_new_rows(spark, small_dir):
+    clean, ids = cleaning.clean_detections(q.feed_text(spark, small_dir)), q.ledger(spark, small_dir)
+    few, many = (loading.fixed_new_rows(clean, ids, few_rows=n) for n in (10**6, 0))
+    assert few.count() > 0
+    assert_same_rows(few, many)
+
+
 def test_full_refresh_twice_equals_once(spark, small_dir, scratch):
     text = q.feed_text(spark, small_dir)
     s1, l1, r1 = loading.full_refresh(spark, text, f"{scratch}/s", f"{scratch}/l")

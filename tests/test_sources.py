@@ -60,20 +60,7 @@ def test_create_tables_and_staging_inventory(spark, small_dir, scratch):
     assert spark.table(f"{db}.staging").count() == rows.count()
     inventory = loading.staging_inventory(spark, f"{scratch}/staging")
     assert inventory.agg(F.sum("rows")).first()[0] == rows.count()
-    assert inventory.count() == rows.select("source_type", "source_id", "batch_window_start",
-                                            "batch_window_end").distinct().count()
-
-
-def test_only_very_large_batches_are_split(spark):
-    from framewise.plans.loading import spread_hot_keys
-
-    rows = [("hot", f"h{i}") for i in range(50)] + [(f"k{i}", f"c{i}") for i in range(50)]
-    df = spark.createDataFrame(rows, "batch string, detection_id string")
-    salts = df.select("batch", spread_hot_keys(df, "batch", share=0.2, rows_per_split=10).alias("s"))
-    by_key = {r.batch: r.n for r in salts.groupBy("batch").agg(F.count_distinct("s").alias("n")).collect()}
-    assert by_key["hot"] > 1 and by_key["hot"] <= 5
-    assert all(n == 1 for k, n in by_key.items() if k != "hot")
-    assert df.select(spread_hot_keys(df, "batch", share=0.2, rows_per_split=1000).alias("s")).distinct().count() == 1
+    assert inventory.count() == 1  # all batches share a file of normal size
 
 
 def test_media_folder_listing_and_decoding(spark, scratch):
