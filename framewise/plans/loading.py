@@ -32,6 +32,8 @@ from framewise.plans.storage import (
     read_ids,
 )
 from framewise.schemas import BATCH_KEY, CLEAN_COLUMNS, CLEAN_SCHEMA
+from framewise.session import cut_lineage
+from framewise.sources.staging_files import broken_records, recovered_rows, staging_records
 
 #: Rows in a staged file, about (some 150 MB of text).
 FILE_ROWS = 500_000
@@ -213,6 +215,18 @@ def full_refresh(spark: SparkSession, text: DataFrame, staging_root: str, ledger
     return staging_dir, ledger_dir, read_batches(spark, staging_dir)
 
 
+def recover_staging(files: DataFrame, staging_dir: str, quarantine_dir: str) -> DataFrame:
+    """Rebuild staging from its stored files; records with missing or extra fields go to a quarantine table.
+
+    ``files`` has path and content.  Returns the staging rows as written.
+    """
+    spark = files.sparkSession
+    records = cut_lineage(staging_records(files))
+    broken_records(records).write.mode("errorifexists").parquet(quarantine_dir)
+    write_window_batches(recovered_rows(records), f"{staging_dir}/load={new_id()}")
+    return read_batches(spark, staging_dir)
+
+
 def staging_inventory(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Files of a staging folder with their row counts (one row per file)."""
     if not path_exists(spark, staging_dir):

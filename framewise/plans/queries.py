@@ -282,6 +282,12 @@ def run_staging_inventory(spark: SparkSession, root: str) -> DataFrame:
     return staging_file_inventory(read_table(spark, root, "staging_files"))
 
 
+def run_recover_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the staging table from its stored files, broken records set aside."""
+    run = run_dir(spark, "recover_staging")
+    return loading.recover_staging(read_table(spark, root, "staging_files"), f"{run}/staging", f"{run}/quarantine")
+
+
 def video_frames(spark: SparkSession, root: str, every_n: int = 1) -> DataFrame:
     """Every n-th frame of the stored uncompressed videos."""
     listed = media.scan_media(read_table(spark, root, "video_files"), keep_content=True)
