@@ -15,6 +15,8 @@ is unique, rows of a hot id hash to many partitions rather than one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,10 +105,10 @@ def with_windows(typed: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     )
 
 
-def first_copies(text: DataFrame) -> DataFrame:
-    """Rows with all keys present, one per detection_id: its lowest ingest_seq."""
+def first_copies(text: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rows with all keys present, one per detection_id (and ``within`` columns): its lowest ingest_seq."""
     keyed = text.filter(has_keys())
-    w = Window.partitionBy("detection_id").orderBy(F.col("ingest_seq").asc())
+    w = Window.partitionBy("detection_id", *within).orderBy(F.col("ingest_seq").asc())
     return (
         keyed.withColumn("_copy", F.row_number().over(w))
         .filter(F.col("_copy") == 1)
@@ -114,10 +116,14 @@ def first_copies(text: DataFrame) -> DataFrame:
     )
 
 
-def clean_detections(text: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The 35 clean columns for raw text rows (``ingest_seq`` plus 33 text columns)."""
-    valid = typed(first_copies(text)).filter(passes_rules())
-    return with_windows(valid, seconds).select(*CLEAN_COLUMNS)
+def clean_detections(text: DataFrame, seconds: int = WINDOW_SECONDS, within: Sequence[str] = ()) -> DataFrame:
+    """The 35 clean columns for raw text rows (``ingest_seq`` plus 33 text columns).
+
+    With ``within``, such as a delivery's name, each of its values is cleaned like a
+    feed of its own; these columns are returned as well.
+    """
+    valid = typed(first_copies(text, within), keep=list(within)).filter(passes_rules())
+    return with_windows(valid, seconds).select(*CLEAN_COLUMNS, *within)
 
 
 def tag_drop_reason(text: DataFrame) -> DataFrame:

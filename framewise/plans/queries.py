@@ -14,11 +14,11 @@ from framewise.operators import frames as frame_ops
 from framewise.operators.color_regions import ColorRegions
 from framewise.sources import media
 from framewise import schemas
-from framewise.plans import exports, loading, reports, warehouse
+from framewise.plans import exports, loading, reports, store, warehouse
 from framewise.streaming import feeds
 from framewise.streaming import tables as stream_tables
 from framewise.session import read_table, run_dir, table_path
-from framewise.sources.detections import detection_text
+from framewise.sources.detections import detection_text, read_detections_csv
 from framewise.sources.raw_video import decode_raw_video
 from framewise.sources.staging_files import staging_file_inventory
 
@@ -308,10 +308,15 @@ def _workspace(spark: SparkSession, job: str) -> tuple[str, str]:
     return run, database
 
 
+def media_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Solid colours detected in the stored images and videos."""
+    found = run_decode_images(spark, root).unionByName(video_frames(spark, root, frame_ops.DEFAULT_EVERY_N))
+    return detect.media_to_detections(found, ColorRegions, ingestion_date=FIXED_STAMP)
+
+
 def run_media_to_detections(spark: SparkSession, root: str) -> DataFrame:
     """Detect solid colours in stored images and videos, export the detections as CSV and read them back."""
-    found = run_decode_images(spark, root).unionByName(video_frames(spark, root, frame_ops.DEFAULT_EVERY_N))
-    detections = detect.media_to_detections(found, ColorRegions, ingestion_date=FIXED_STAMP)
+    detections = media_detections(spark, root)
     folder = f"{run_dir(spark, 'media_to_detections')}/detections"
     exports.export_detections_csv(detections, folder, mode="overwrite")
     return exports.read_detections_export(spark, folder)
@@ -325,6 +330,45 @@ def run_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return result.rows
 
 
+def stored_tables(spark: SparkSession, root: str, job: str) -> store.Store:
+    """A new store that begins with the staging, ledger and final tables of a folder."""
+    own = store.Store(spark, f"{run_dir(spark, job)}/store")
+    own.start(*[table_path(root, name) for name in ("stage_rows", "loaded_ids", "warehouse_objects")])
+    return own
+
+
+def run_publish_new_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feed's new rows and merge all of staging into the final table, in one step for readers."""
+    own = stored_tables(spark, root, "publish_new_detections")
+    store.publish_new_detections(own, feed_text(spark, root))
+    return own.final()
+
+
+def run_replace_redetected_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Replace everything stored about the sources that the feed covers anew."""
+    own = stored_tables(spark, root, "replace_redetected_sources")
+    store.replace_redetected_sources(own, feed_text(spark, root))
+    return own.final()
+
+
+def run_media_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Detect in stored images and videos, and publish what is new in the final table."""
+    run = run_dir(spark, "media_to_warehouse")
+    exports.export_detections_csv(media_detections(spark, root), f"{run}/detections")
+    own = stored_tables(spark, root, "media_to_warehouse")
+    store.publish_new_detections(own, detection_text(read_detections_csv(spark, f"{run}/detections")))
+    return own.final()
+
+
+def run_backfill_daily_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feed as one CSV file per day and load these files in order; one row of counts for each."""
+    run = run_dir(spark, "backfill_daily_files")
+    own = store.Store(spark, f"{run}/store")
+    own.commit(store.Version(ledger=(table_path(root, "loaded_ids"),)))
+    breaks = store.write_deliveries(raw_feed(spark, root), f"{run}/deliveries")
+    return store.backfill(own, store.read_deliveries(spark, f"{run}/deliveries", breaks))
+
+
 def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild staging and ledger from the whole feed and repoint both tables."""
     run, db = _workspace(spark, "full_refresh")

@@ -76,6 +76,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return "\n".join(r["value"] for r in spark.read.text(path).collect())
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet; it appears under its name only when it is complete."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(f"{path} exists: another job changed the store")
+    half = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}")
+    out = fs.create(half, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(half, target):
+        raise FileExistsError(f"{path} exists: another job changed the store")
+
+
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder; empty when it does not exist."""
     fs, p = _fs(spark, path)

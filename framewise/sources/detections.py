@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,16 +11,16 @@ from framewise.functions.parsing import null_if_token_sql, quoted
 from framewise.schemas import DETECTION_COLUMNS, require_columns
 
 
-def detection_text(raw: DataFrame, seq_column: str = "ingest_seq") -> DataFrame:
+def detection_text(raw: DataFrame, seq_column: str = "ingest_seq", also: Sequence[str] = ()) -> DataFrame:
     """Project a raw feed to ``ingest_seq`` plus the 33 detection columns as text.
 
     Missing-value tokens become null; every other value is kept byte for byte.
-    Extra columns are dropped; a missing detection column raises ValueError.
+    Extra columns other than those in ``also`` are dropped; a missing detection column raises ValueError.
     """
     require_columns(raw.columns, DETECTION_COLUMNS + [seq_column], "detection feed")
     exprs = [f"CAST({quoted(seq_column)} AS BIGINT) AS ingest_seq"]
     exprs += [f"{null_if_token_sql(f'CAST({quoted(c)} AS STRING)')} AS {quoted(c)}" for c in DETECTION_COLUMNS]
-    return raw.selectExpr(*exprs)
+    return raw.selectExpr(*exprs, *[quoted(c) for c in also])
 
 
 def read_detections_csv(spark: SparkSession, path: str) -> DataFrame:
