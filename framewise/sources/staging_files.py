@@ -34,12 +34,15 @@ def staging_file_inventory(files: DataFrame, folder: str = STAGING_DIR) -> DataF
                          F.regexp_count(unquoted, F.lit("[^\\n]++")).cast("long").alias("rows"))
 
 
+#: The fields of a record as text: quotes around a field removed, doubled ones inside made one, ``\\N`` made null.
+_TEXTS = r"""transform(transform(fields, f -> make_valid_utf8(CAST(f AS STRING))), f -> nullif(
+    CASE WHEN length(f) > 1 AND f LIKE '"%"' THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END,
+    '\\N')) AS texts"""
+
+
 def _typed_field(name: str, kind: str, nth: int) -> str:
-    """SQL for one column: the field without its quotes, null for ``\\N``, read as the column's type."""
-    raw = f"make_valid_utf8(CAST(fields[{nth}] AS STRING))"
-    plain = (f"CASE WHEN {raw} RLIKE '(?s)^\".*\"\\\\z' AND length({raw}) > 1 "
-             f"THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') ELSE {raw} END")
-    text = f"nullif({plain}, {sql_string(chr(92) + 'N')})"
+    """SQL for one column: its text read as the column's type, null where the type cannot hold it."""
+    text = f"texts[{nth}]"
     if kind == "int":
         text = f"CASE WHEN {text} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({text} AS INT) END"
     elif kind == "double":
@@ -53,7 +56,7 @@ def _typed_field(name: str, kind: str, nth: int) -> str:
 def recovered_rows(records: DataFrame) -> DataFrame:
     """The typed staging rows among records of ``csv_records``; a value that its column cannot hold is null."""
     fields = [_typed_field(f.name, f.dataType.simpleString(), n) for n, f in enumerate(CLEAN_SCHEMA)]
-    return records.where("fields IS NOT NULL").selectExpr(*fields)
+    return records.where("fields IS NOT NULL").selectExpr(_TEXTS).selectExpr(*fields)
 
 
 def broken_records(records: DataFrame) -> DataFrame:
