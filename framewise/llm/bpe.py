@@ -29,6 +29,8 @@ from framewise.llm.workers import prepare_workers
 
 #: Symbols gathered before the transducer applies merges to what it holds.
 WINDOW = 512
+#: Characters of a word that is remembered, and new words that make their merges at once.
+SHORT, TOGETHER = 64, 50_000
 #: Pieces of text remembered with their ids per Python worker (about 100 MB).
 REMEMBERED = 400_000
 
@@ -101,6 +103,57 @@ def apply_merges(ids: list[int], vocabulary: Vocabulary) -> list[int]:
     return ids
 
 
+class TogetherMerger:
+    """Applies the merges to many short pieces at once: in each round every piece makes its own next merge."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        pairs = np.array(list(vocabulary.merges), dtype=np.int64).reshape(-1, 2)
+        keys = pairs[:, 0] << 32 | pairs[:, 1]
+        self._never = len(keys)
+        self._rank = np.argsort(keys, kind="stable")
+        self._keys = np.append(keys[self._rank], np.iinfo(np.int64).max)
+        self._rank = np.append(self._rank, self._never)
+        self._made = np.array([*vocabulary.made, 0], dtype=np.int64)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        at = np.searchsorted(self._keys, key)
+        return np.where(self._keys[at] == key, self._rank[at], self._never)
+
+    def merge(self, ids: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge symbol ids, given with the number of their piece (ascending); returns tokens in the same form."""
+        ids, done = ids.astype(np.int64), []
+        ranks = np.full(len(ids), self._never)  # of each symbol with the next one
+        same = np.flatnonzero(piece[1:] == piece[:-1])
+        ranks[same] = self._ranks(ids[same], ids[same + 1])
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            place = np.arange(len(ids))
+            best = np.minimum.reduceat(ranks << 32 | place, starts)  # lowest rank first, leftmost first
+            going = best >> 32 < self._never
+            if not going.all():
+                stays = np.repeat(going, np.diff(np.append(starts, len(ids))))
+                done.append((ids[~stays], piece[~stays]))
+                best = (np.cumsum(stays) - 1)[best[going] & 0xFFFFFFFF]
+                ids, piece, ranks = ids[stays], piece[stays], ranks[stays]
+            else:
+                best &= 0xFFFFFFFF
+            if not len(ids):
+                break
+            ids[best] = self._made[ranks[best]]
+            kept = np.ones(len(ids), dtype=bool)
+            kept[best + 1] = False
+            best = (np.cumsum(kept) - 1)[best]
+            ids, piece, ranks = ids[kept], piece[kept], ranks[kept]
+            for left in (best[best > 0] - 1, best):  # only the merged symbol has new neighbours
+                right = np.minimum(left + 1, len(ids) - 1)
+                joined = (piece[left] == piece[right]) & (left < right)
+                ranks[left] = np.where(joined, self._ranks(ids[left], ids[right]), self._never)
+        tokens, piece = (np.concatenate([d[n] for d in done]) if done else np.zeros(0, np.int64) for n in (0, 1))
+        order = np.argsort(piece, kind="stable")
+        return tokens[order], piece[order]
+
+
 class PieceTransducer:
     """Turns the symbols of one piece of text, given in parts, into token ids.
 
@@ -142,6 +195,8 @@ class Encoder:
     """Encodes text to ids; frequent pieces are remembered up to a fixed number.
 
     ``encode_words`` may replace the transducer for words met for the first time.
+    ``prepare`` finishes the new words of many texts together: a piece that is shorter than
+    the transducer's window is held until it ends, so all of them can make their merges at once.
     """
 
     def __init__(self, vocabulary: Vocabulary, encode_words: Callable[[str], list[int]] | None = None):
@@ -149,6 +204,7 @@ class Encoder:
         self._vocabulary = vocabulary
         self._cut = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self._known: dict[str, bytes] = {}
+        self._merger: TogetherMerger | None = None
         names = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
 
@@ -159,19 +215,42 @@ class Encoder:
             if n % 2:
                 parts.append(np.array([self._vocabulary.specials[segment]], np.int32).tobytes())
                 continue
-            words = segment.split(" ")
-            # A space belongs to the word behind it.  Runs of white space are kept together.
-            if "" in words[1:] or any(w[0].isspace() for w in words[1:] if w):
-                words = _join_spaces(words)
-            else:
-                words = [words[0], *(" " + w for w in words[1:])]
-            known = self._known
+            words, known = _words(segment), self._known
             try:
                 parts.extend([known[w] for w in words])
             except KeyError:
                 parts.extend([known.get(w) or self._learn(w) for w in words])
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
+    def prepare(self, texts: Iterable[str]) -> None:
+        """Learn the words that occur in these texts, all at once."""
+        words = {w for t in texts for s in (self._specials.split(t)[::2] if self._specials else [t]) for w in _words(s)}
+        new = [w for w in words if len(w) <= SHORT and w not in self._known]
+        if len(self._known) + len(new) > REMEMBERED:
+            self._known.clear()
+            new = [w for w in words if len(w) <= SHORT]
+        if self._merger is None:
+            self._merger = TogetherMerger(self._vocabulary)
+            self._id_of_byte = np.array([self._vocabulary.symbols[c] for _, c in sorted(byte_symbols().items())])
+            self._byte_of = {ord(c): b for b, c in byte_symbols().items()}
+        for at in range(0, len(new), TOGETHER):
+            some = new[at: at + TOGETHER]
+            cut = [*map(self._pieces, some)]
+            pieces = [s for word in cut for s in word]
+            ids, piece = self._merger.merge(
+                self._id_of_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)],
+                np.repeat(np.arange(len(pieces)), [*map(len, pieces)]))
+            ends = np.searchsorted(piece, np.cumsum([0, *map(len, cut)])).tolist()
+            ids = ids.astype(np.int32)
+            self._known.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, ends, ends[1:]))
+
+    def _pieces(self, word: str) -> list[bytes]:
+        letters = word.rstrip(".,;:!?")
+        # Letters, with a space before them or not, are one piece, and so are signs behind them.
+        if letters.isalpha() or letters[:1] == " " and letters[1:].isalpha():
+            return [letters.encode(), word[len(letters):].encode()] if len(letters) < len(word) else [word.encode()]
+        return [s.translate(self._byte_of).encode("latin-1") for s, _ in self._cut.pre_tokenize_str(word)]
+
     def encode_stream(self, chunks: Iterable[str]) -> Iterator[list[int]]:
         """Ids of one text that arrives in chunks, in memory that does not depend on its length.
 
@@ -203,13 +282,26 @@ class Encoder:
 
     def _learn(self, words: str) -> bytes:
         out = np.array(self._encode_words(words), np.int32).tobytes()
-        if len(words) <= 64:
+        if len(words) <= SHORT:
             if len(self._known) >= REMEMBERED:
                 self._known.clear()
             self._known[words] = out
         return out
 
 
+def _words(segment: str) -> list[str]:
+    """Cut a text before each space that belongs to the word behind it; runs of white space are kept together."""
+    if _SPACES.search(segment):
+        return _join_spaces(segment.split(" "))
+    if "\0" in segment:
+        return [w if n == 0 else " " + w for n, w in enumerate(segment.split(" "))]
+    return segment.replace(" ", "\0 ").split("\0")
+
+
+#: A space with no word behind it.
+_SPACES = re.compile(r" (?:\s|\Z)")
+
+
 def _join_spaces(words: list[str]) -> list[str]:
     """Put the spaces back that ``split`` took, cutting only before a space with a word behind it."""
     out = [words[0]]
@@ -270,7 +362,9 @@ def encode(text: Column, tokenizer: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         encoder, _ = coders(shared.value)
-        return id_lists([encoder.encode(t.as_py() or "") for t in texts])
+        given = [t or "" for t in texts.to_pylist()]
+        encoder.prepare(given)
+        return id_lists([encoder.encode(t) for t in given])
 
     return ids_of.asNondeterministic()(text)  # else a plan that uses the ids twice encodes twice
 
