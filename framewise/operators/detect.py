@@ -143,7 +143,7 @@ def _explode(decoder: Callable, every_n: int, default_fps: float, default_size:
                 for number, fps, width, height, pixels in _chain_first(first, frames):
                     if number % every_n != 0:
                         continue
-                    out.append(("video", v.path, int(number), float(fps) if fps and fps > 0 else default_fps,
+                    out.append(("video", v.path, int(number), float(fps) if fps else default_fps,
                                 int(width) if width else default_size[0], int(height) if height else default_size[1],
                                 bytes(pixels)))
                     if len(out) >= 16:

@@ -9,6 +9,7 @@ from framewise.operators import sales
 from framewise.operators.cleaning import reject_quarantine
 from framewise.plans.storage import NO_TEXT, new_id, path_exists
 from framewise.schemas import DETECTION_COLUMNS, DETECTION_SCHEMA
+from framewise.sources.detections import detection_text
 
 EXPORT_OPTIONS: dict[str, str] = {
     "header": "true",
@@ -71,10 +72,15 @@ def write_sales_results(orders: DataFrame, output: str) -> DataFrame:
     return sales.sales_filter_audit(orders)
 
 
-def write_quarantine(text: DataFrame, folder: str) -> DataFrame:
-    """Write every dropped raw row (all raw columns and its reason) as Parquet; return it read back."""
-    spark = text.sparkSession
-    reject_quarantine(text).write.mode("errorifexists").parquet(folder)
+def write_quarantine(feed: DataFrame, folder: str) -> DataFrame:
+    """Write every row of a raw feed that cleaning drops, its columns as they arrived and the reason, as Parquet.
+
+    Returns the table read back.
+    """
+    spark = feed.sparkSession
+    reasons = reject_quarantine(detection_text(feed)).select("ingest_seq", "reason")
+    feed.join(reasons, "ingest_seq").select("ingest_seq", *DETECTION_COLUMNS, "reason").write.mode(
+        "errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 

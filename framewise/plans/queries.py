@@ -8,10 +8,12 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framewise.operators import analytics, approx, audits, cleaning, detect, sales, scenes, tracks
 from framewise.operators import frames as frame_ops
 from framewise.operators.color_regions import ColorRegions
+from framewise.functions.parsing import null_if_token
 from framewise.sources import media
 from framewise import schemas
 from framewise.plans import exports, loading, reports, store, warehouse
@@ -268,6 +270,10 @@ def run_related_objects(spark: SparkSession, root: str) -> DataFrame:
     return scenes.related_objects(scene_table(spark, root))
 
 
+def run_unattended_bags(spark: SparkSession, root: str) -> DataFrame:
+    return scenes.unattended_bags(scene_table(spark, root))
+
+
 def run_track_summary_by_class(spark: SparkSession, root: str) -> DataFrame:
     return tracks.track_summary_by_class(scene_table(spark, root))
 
@@ -418,8 +424,8 @@ def run_validate_detections(spark: SparkSession, root: str) -> DataFrame:
 def run_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine table and return its (ingest_seq, detection_id, reason)."""
     run = run_dir(spark, "reject_quarantine")
-    stored = exports.write_quarantine(feed_text(spark, root), f"{run}/quarantine")
-    return stored.select("ingest_seq", "detection_id", "reason")
+    stored = exports.write_quarantine(raw_feed(spark, root), f"{run}/quarantine")
+    return stored.select("ingest_seq", null_if_token(F.col("detection_id")).alias("detection_id"), "reason")
 
 
 def run_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -499,6 +505,14 @@ def run_stream_merge_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"{db}.final")
 
 
+def run_stream_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Stream frames through the detector of solid colours; return the detections appended."""
+    run = run_dir(spark, "stream_detections")
+    stream_tables.stream_detections(spark, table_glob(root, "video_frames"), ColorRegions, f"{run}/out",
+                                    f"{run}/checkpoint", ingestion_date=FIXED_STAMP).awaitTermination()
+    return spark.read.schema(schemas.DETECTION_SCHEMA).parquet(f"{run}/out")
+
+
 def run_stream_enrich_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Stream detector boxes through enrichment against the stored frames."""
     run = run_dir(spark, "stream_enrich_boxes")

@@ -190,6 +190,10 @@ def test_quarantine_counts_match_funnel(spark, odd_dir, scratch):
     assert counts.get("rule", 0) == funnel.rule_rejects
     assert funnel.null_keys + funnel.duplicates + funnel.rule_rejects + funnel.valid == funnel.initial
     assert set(stored.columns) >= set(DETECTION_COLUMNS)
+    raw = q.raw_feed(spark, odd_dir)
+    kept = exports.write_quarantine(raw, f"{scratch}/raw")  # cells stay as they arrived, missing-value tokens too
+    assert kept.drop("reason").exceptAll(raw.select("ingest_seq", *DETECTION_COLUMNS)).isEmpty()
+    assert kept.where("class_name in ('', 'NA', 'null', 'None')").count() > 0
 
 
 def test_invalid_first_copy_removes_id(spark):

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import random
 import struct
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from framewise.operators.color_regions import ColorRegions
+from framewise.operators import scenes, tracks
 from framewise.operators.scenes import presence_sessions
 from framewise.plans import queries as q
 from framewise.sources.raw_video import decode_raw_video
@@ -92,3 +96,65 @@ def test_track_summary_adds_up(spark, small_dir):
     want = dwell.groupby(["source_id", "class_name"], as_index=False).agg(
         tracks=("track_id", "size"), mean_dwell=("dwell_seconds", "mean"), longest_dwell=("dwell_seconds", "max"))
     assert_same_rows(q.run_track_summary_by_class(spark, small_dir), want)
+
+
+def test_a_crowded_frame_finds_every_touching_box(spark):
+    """Made-up frames: thousands of small boxes, a few that cover them, and boxes off the frame's corner."""
+    rng, boxes = random.Random(3), []
+    for n in range(3_000):
+        x, y, size = rng.randint(-50, 4_000), rng.randint(-50, 4_000), rng.choice([1, 2, 7, 30, 64, 65])
+        boxes.append((f"b{n}", x, y, x + size, y + rng.randint(1, size)))
+    boxes += [("wide", -50, 100, 4_100, 140), ("tall", 64, -9, 65, 4_000), ("same", *boxes[0][1:])]
+    at = np.array([b[1:] for b in boxes])
+    touch = ((at[:, None, 0] < at[None, :, 2]) & (at[None, :, 0] < at[:, None, 2])
+             & (at[:, None, 1] < at[None, :, 3]) & (at[None, :, 1] < at[:, None, 3]))
+    rows = [(b[0], "video", "v", 1, "person", *b[1:]) for b in boxes]
+    columns = "detection_id string, source_type string, source_id string, frame_number int, class_name string"
+    det = spark.createDataFrame(rows, f"{columns}, x_min int, y_min int, x_max int, y_max int")
+    found = {r["detection_id"]: r["nearby_objects_count"] for r in scenes.related_objects(det).collect()}
+    assert found == {b[0]: int(n) - 1 for b, n in zip(boxes, touch.sum(axis=1))}
+
+
+def test_streamed_frames_give_the_detections_of_a_batch(spark, small_dir):
+    from framewise.operators import detect
+    from framewise.operators.color_regions import ColorRegions
+
+    want = detect.media_to_detections(q.frames(spark, small_dir), ColorRegions, ingestion_date=q.FIXED_STAMP)
+    got = q.run_stream_detections(spark, small_dir)
+    assert got.count() > 0
+    assert_same_rows(got, want.toPandas())
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_unattended_bags_against_plain_python(spark, request, which):
+    det = q.scene_table(spark, request.getfixturevalue(which))
+    track = {r["detection_id"]: r["track_id"] for r in tracks.object_tracks(det).collect()}
+    used = {tuple(r) for r in tracks.trackable(det).select(*(c for c in tracks.trackable(det).columns)).collect()}
+    columns, persons = tracks.trackable(det).columns, defaultdict(list)
+    corners = ("x_min", "y_min", "x_max", "y_max")
+    for r in det.where("class_name = 'person'").collect():
+        box = tuple(r[c] for c in corners)
+        if r["frame_number"] is not None and None not in box and box[0] < box[2] and box[1] < box[3]:
+            persons[r["source_type"], r["source_id"], r["frame_number"]].append(box)
+    moments, names = defaultdict(dict), defaultdict(list)
+    for r in (dict(zip(columns, u)) for u in used):
+        time = r["timestamp_sec"]
+        if r["class_name"] not in scenes.BAGS or time is None or not math.isfinite(time):
+            continue
+        a = tuple(r[c] for c in corners)
+        near = a[0] < a[2] and a[1] < a[3] and any(
+            a[0] < b[2] and b[0] < a[2] and a[1] < b[3] and b[1] < a[3]
+            for b in persons[r["source_type"], r["source_id"], r["frame_number"]])
+        own = moments[track[r["detection_id"]]]
+        own[time] = own.get(time, False) or near
+        names[track[r["detection_id"]]].append((r["source_id"], r["class_name"]))
+    want = {}
+    for name, own in moments.items():
+        best, start = (None, None), None
+        for time in sorted(own):
+            start = None if own[time] else time if start is None else start
+            if start is not None and (best[1] is None or time - start > best[1]):
+                best = (start, time - start)
+        want[name] = (min(n[0] for n in names[name]), min(n[1] for n in names[name]), len(own), sum(own.values()), *best)
+    found = {r[0]: tuple(r)[1:] for r in scenes.unattended_bags(det).collect()}
+    assert found == want and found
