@@ -23,12 +23,13 @@ EXAMPLES = 100
 DICTIONARIES = 32
 #: Examples of this length are taken first: enough words, and no single text fills a dictionary.
 EXAMPLE_CHARS = (200, 4_000)
+#: Characters of an example that are learned, at most.
+LEARNED_CHARS = 20_000
 #: Texts are compressed in blocks, so that the dictionary counts as much at the end of a long text.
 BLOCK_BYTES = 4096
 #: A verdict is firm if the second-best language needs at least this share of bytes more.
 MIN_MARGIN = 0.01
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SIGNS = re.compile(r"[\W\d_]+")
 
 
@@ -46,7 +47,8 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null and text <> ''")
     common = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
     order = Window.partitionBy("lang").orderBy(~F.length("text").between(*EXAMPLE_CHARS), F.xxhash64("text"))
-    rows = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= EXAMPLES).collect()
+    rows = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= EXAMPLES).select(
+        "lang", "n", F.left("text", F.lit(LEARNED_CHARS)).alias("text")).collect()
     texts: dict[str, list[str]] = {lang: [] for lang in common}
     for row in sorted(rows, key=lambda r: (r["lang"], r["n"])):
         texts[row["lang"]].append(letters_only(row["text"]))
@@ -76,7 +78,7 @@ class Classifier:
 
     def sizes(self, text: str | None) -> np.ndarray:
         """Compressed bytes of the whole text, per language; nothing for a text without a letter."""
-        if not text or not _LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return np.zeros(0)
         data = letters_only(text).encode()
         blocks = [data[at: at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]

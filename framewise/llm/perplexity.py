@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.workers import prepare_workers
+from framewise.llm.workers import hashable_columns, prepare_workers
 from framewise.session import cut_lineage
 
 #: Characters in an n-gram; four of 16 bits each fill one number.
@@ -167,7 +167,7 @@ def examine(documents: DataFrame) -> DataFrame:
     buckets = 64 + parts // 8  # few, as each part sends a row to each bucket
     dealt = documents.select(
         "doc_id", "text", F.coalesce("lang", F.lit(ANY_LANGUAGE)).alias("language"), document_key(documents).alias("key"),
-        F.pmod(F.hash(*documents.columns), F.lit(parts)).cast("long").alias("part"))
+        F.pmod(F.hash(*hashable_columns(documents)), F.lit(parts)).cast("long").alias("part"))
 
     def score(texts: pa.Table, model: pa.Table) -> pa.Table:
         bits, lengths = _flat(model.sort_by("bucket")["bits"])
@@ -200,8 +200,8 @@ def examine(documents: DataFrame) -> DataFrame:
 
 
 def document_key(documents: DataFrame) -> Column:
-    """A number that only rows with the same content share."""
-    return F.xxhash64(*documents.columns)
+    """A number that only rows with the same content share (maps aside, which have no part in the verdict)."""
+    return F.xxhash64(*hashable_columns(documents))
 
 
 def language_bands(examined: DataFrame) -> DataFrame:
@@ -239,5 +239,6 @@ def quality_report(documents: DataFrame) -> DataFrame:
 
 def keep_fluent(documents: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their own columns."""
-    kept = judge_quality(documents).where("kept").select(F.col("key").alias("kept_key"))
-    return documents.join(kept, document_key(documents) == F.col("kept_key"), "left_semi")
+    own = "kept_key" + "_" * max(map(len, documents.columns))  # longer than any of the documents' names
+    kept = judge_quality(documents).where("kept").select(F.col("key").alias(own))
+    return documents.join(kept, document_key(documents) == F.col(own), "left_semi")

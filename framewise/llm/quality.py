@@ -128,12 +128,12 @@ def hash_bound(count: int) -> int:
 
 
 def training_sample(texts: DataFrame, count: int) -> DataFrame:
-    """The documents with the smallest hash among ``count``, as many as the training takes."""
-    order, bound = F.xxhash64(*texts.columns), hash_bound(count)
-    near = texts.select(order.alias("hash")).where(F.col("hash") <= bound).toPandas()["hash"].to_numpy()
+    """The texts with the smallest hash among ``count``, as many as the training takes; a repeated text counts once."""
+    order, bound = F.xxhash64("text"), hash_bound(count)
+    near = texts.select(order.alias("hash")).where(F.col("hash") <= bound).distinct().toPandas()["hash"].to_numpy()
     if len(near) > TRAINING_DOCUMENTS:
         bound = int(np.partition(near, TRAINING_DOCUMENTS - 1)[TRAINING_DOCUMENTS - 1])
-    return texts.where(order <= bound)
+    return texts.select("text").where(order <= bound).distinct()
 
 
 def fit_quality(documents: DataFrame) -> np.ndarray:

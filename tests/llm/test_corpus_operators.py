@@ -311,8 +311,11 @@ def test_quality_training_sample_at_every_size(spark, monkeypatch):
         assert (quality.hash_bound(count) + 1 + 2**63) / 2**64 * count == pytest.approx(min(count, 2 * quality.TRAINING_DOCUMENTS), rel=0.01)
     monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 40)
     texts = spark.range(1000).select("id", F.col("id").cast("string").alias("text"))
-    smallest = texts.orderBy(F.xxhash64("id", "text")).limit(40)
-    assert set(quality.training_sample(texts, 1000).collect()) == set(smallest.collect())
+    smallest = texts.select("text").orderBy(F.xxhash64("text")).limit(40)
+    repeated = texts.unionByName(texts).unionByName(smallest.crossJoin(spark.range(30)).select("id", "text"))
+    for rows in (texts, repeated):  # a text that fills the corpus takes one place in the sample
+        sample = quality.training_sample(rows, 1000).collect()
+        assert len(sample) == 40 and set(sample) == set(smallest.collect())
 
 
 @pytest.mark.parametrize("page", [
@@ -330,3 +333,18 @@ def test_distrust_reaches_hosts_far_from_any_rule(spark):
     pages += [(20, "http://h20.net/", "<a href='http://b.com/de/1'>x</a>"), (21, "http://b.com/de/1", "")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     assert {r["verdict"] for r in url_trust.filter_pages(frame).collect()} == {"block"}
+
+
+def test_odd_columns_do_not_disturb_the_filters(spark, texts):
+    rows = [(n, t, "en", "clash", {"made": "up"}) for n, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, kept_key string, more map<string,string>")
+    for keep in (perplexity.keep_fluent, quality.keep_good):
+        plain = {r["doc_id"] for r in keep(frame.drop("kept_key", "more")).collect()}
+        kept = keep(frame)
+        assert kept.columns == frame.columns and {r["doc_id"] for r in kept.collect()} == plain and plain
+
+
+def test_signs_that_count_as_numbers_have_no_language(spark, documents):
+    signs = spark.createDataFrame([(1000, "½ ² ¾ 12", "en", None, None, "", 1)], DOCUMENTS)
+    found = language.predict_languages(documents.unionByName(signs)).where("doc_id = 1000").first()
+    assert found["lang_pred"] == language.UNDETERMINED
