@@ -136,3 +136,14 @@ def test_redetected_sources_are_replaced(spark, folder, scratch):
         assert {r[0] for r in own.staging().select("source_id").collect()}.isdisjoint(redone)
         known = {r[0] for r in q.ledger(spark, folder).collect()}
         assert {r[0] for r in own.ledger().collect()} == known | {r[0] for r in clean}
+
+
+def test_command_line_continues_a_load_from_csv(spark, small_dir, scratch, capsys):
+    from framewise.__main__ import main
+
+    feed = q.raw_feed(spark, small_dir).coalesce(1).sortWithinPartitions("ingest_seq").drop("ingest_seq")
+    feed.write.option("header", True).option("escape", '"').csv(f"{scratch}/feed")
+    for expected in (clean_detections(q.feed_text(spark, small_dir)).count(), 0):
+        assert main(["load", f"{scratch}/feed", "--store", f"{scratch}/own"]) == 0
+        assert capsys.readouterr().out.strip().endswith(f"{expected} new detections")
+    assert stores.Store(spark, f"{scratch}/own").final().count() > 0
