@@ -105,15 +105,17 @@ def _meet(anchors: DataFrame, vectors: DataFrame, find, schema: str) -> DataFram
     shards, blocks = 1 + vectors.count() // SHARD_ROWS, 1 + anchors.count() // BLOCK_ROWS
 
     def spread(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        dealt = df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+        dealt = df.withColumn(own, F.pmod(F.xxhash64(df.columns[0]), F.lit(parts)))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
 
-    keys = ["block", "shard"]
+    # Both sides may stem from one table; a name of its own keeps the anchors' ids apart from the others'.
+    anchors, keys = anchors.withColumnRenamed("vec_id", "anchor"), ["block", "shard"]
     return spread(anchors, "block", blocks, "shard", shards).groupBy(*keys).cogroup(
         spread(vectors, "shard", shards, "block", blocks).groupBy(*keys)).applyInPandas(find, schema)
 
 
 def _shards(asked: pd.DataFrame, rows: pd.DataFrame) -> tuple[Shard, Shard] | None:
+    asked = asked.rename(columns={"anchor": "vec_id"})
     width = max(map(len, [*asked["vector"], *rows["vector"]]), default=0)
     return (Shard.of(asked, width), Shard.of(rows, width)) if width and len(asked) and len(rows) else None
 

@@ -84,6 +84,7 @@ def test_hard_negatives_against_brute_force(spark, monkeypatch, width, spread):
     every = spark.createDataFrame(rows + odd, VECTORS).repartition(3)
     found = hard_negatives.hard_negatives(every.where("vec_id % 20 = 0"), every)
     assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert found.count() == len(want)  # no column may be lost where only the number of rows is asked for
     assert hard_negatives.hard_negatives(every.where("vec_id < 0"), every).count() == 0
 
 
