@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from framewise.session import cut_lineage
 
-TRACK_COLUMNS = ["source_id", "frame_number", "class_name", "x_min", "y_min", "x_max", "y_max"]
+CORNERS = ["x_min", "y_min", "x_max", "y_max"]
+TRACK_COLUMNS = ["source_id", "frame_number", "class_name", *CORNERS]
 FRAME_BUCKET = 4096
 MIN_IOU = 0.5
 MAX_ROUNDS = 64
@@ -61,55 +62,62 @@ def _scale(size: Column) -> Column:
     return (F.floor(F.log2(size.cast("double") - F.lit(0.5))) + F.lit(1)).cast("int")
 
 
-def track_links(rows: DataFrame, min_iou: float = MIN_IOU) -> DataFrame:
-    """Edges (a, b) between ids whose boxes in adjacent frames overlap enough.
+def overlapping_boxes(one: DataFrame, other: DataFrame, keys: list[str], min_iou: float = MIN_IOU) -> DataFrame:
+    """Pairs of boxes, equal in ``keys``, whose shared area is at least ``min_iou`` (0.5 or more) of their union.
+
+    Returns the columns of ``one``, those of ``other`` with the prefix ``b_``, and the
+    share as ``iou``.
 
     IoU >= 0.5 means the intersection covers at least half of each box along
     each axis, so each box's centre lies inside the other and their widths and
     heights are within a factor of 2.  Candidate pairs therefore meet on a
-    grid: a next-frame box is indexed at its own power-of-two scale (at most
+    grid: the other box is indexed at its own power-of-two scale (at most
     2 x 2 cells), and a box probes with its centre at that scale and the two
-    around it.  Only spatially close boxes of one class in adjacent frames are
-    paired, never every pair in a crowded frame.
+    around it.  Only spatially close boxes are paired, never every pair in a
+    crowded frame.
     """
-    all_boxes = rows.select("detection_id", *TRACK_COLUMNS).distinct()
-    succ = frame_successors(all_boxes)
     width, height = F.col("x_max") - F.col("x_min"), F.col("y_max") - F.col("y_min")
-    boxes = all_boxes.filter((width > 0) & (height > 0)).withColumn(
-        "_level", _scale(F.greatest(width, height))
-    )
-    left = boxes.join(succ, ["source_id", "frame_number"]).withColumn(
+
+    def sized(boxes: DataFrame) -> DataFrame:
+        return boxes.filter((width > 0) & (height > 0)).withColumn("_level", _scale(F.greatest(width, height)))
+
+    left = sized(one).withColumn(
         "_lvl", F.explode(F.array(F.col("_level") - 1, F.col("_level"), F.col("_level") + 1))
-    ).filter(F.col("_lvl") >= 0)
+    ).filter(F.col("_lvl") >= 0).drop("_level")
     cell = F.pow(F.lit(2.0), F.col("_lvl"))
     left = left.withColumn("_cx", F.floor((F.col("x_min") + F.col("x_max")) / (F.lit(2.0) * cell))).withColumn(
         "_cy", F.floor((F.col("y_min") + F.col("y_max")) / (F.lit(2.0) * cell))
     )
     b_cell = F.pow(F.lit(2.0), F.col("_level"))
-    right = boxes.select(
-        F.col("detection_id").alias("b_id"), "source_id", "class_name",
-        F.col("frame_number").alias("next_frame"), F.col("_level").alias("_lvl"),
-        *[F.col(c).alias(f"b_{c}") for c in ["x_min", "y_min", "x_max", "y_max"]],
+    right = sized(other).select(
+        *keys, F.col("_level").alias("_lvl"), *[F.col(c).alias(f"b_{c}") for c in other.columns if c not in keys],
         F.explode(F.sequence(F.floor(F.col("x_min") / b_cell), F.floor(F.col("x_max") / b_cell))).alias("_cx"),
         F.sequence(F.floor(F.col("y_min") / b_cell), F.floor(F.col("y_max") / b_cell)).alias("_cys"),
     ).withColumn("_cy", F.explode("_cys")).drop("_cys")
-    pairs = left.join(right, ["source_id", "class_name", "next_frame", "_lvl", "_cx", "_cy"])
-    return _overlapping(pairs, min_iou)
+    pairs = left.join(right, [*keys, "_lvl", "_cx", "_cy"]).drop("_lvl", "_cx", "_cy")
+    return pairs.withColumn("iou", _iou()).filter(F.col("iou") >= min_iou)
 
 
-def _overlapping(pairs: DataFrame, min_iou: float) -> DataFrame:
-    """Edges among candidate pairs whose boxes have intersection over union >= min_iou."""
+def _iou() -> Column:
+    """Shared area over union of a box and the one with the prefix ``b_``, both with an area."""
     c = F.col
-    iw = F.greatest(F.lit(0), F.least(c("x_max"), c("b_x_max")) - F.greatest(c("x_min"), c("b_x_min"))).cast("long")
-    ih = F.greatest(F.lit(0), F.least(c("y_max"), c("b_y_max")) - F.greatest(c("y_min"), c("b_y_min"))).cast("long")
-    inter = iw * ih
-    area_a = (F.greatest(F.lit(0), c("x_max") - c("x_min")).cast("long")
-              * F.greatest(F.lit(0), c("y_max") - c("y_min")).cast("long"))
-    area_b = (F.greatest(F.lit(0), c("b_x_max") - c("b_x_min")).cast("long")
-              * F.greatest(F.lit(0), c("b_y_max") - c("b_y_min")).cast("long"))
-    union = area_a + area_b - inter
-    linked = (union > 0) & (inter.cast("double") >= F.lit(min_iou) * union.cast("double"))
-    return pairs.filter(linked).select(F.col("detection_id").alias("src"), F.col("b_id").alias("dst"))
+
+    def area(x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+        return F.greatest(F.lit(0), x1 - x0).cast("long") * F.greatest(F.lit(0), y1 - y0).cast("long")
+
+    shared = area(F.greatest(c("x_min"), c("b_x_min")), F.greatest(c("y_min"), c("b_y_min")),
+                  F.least(c("x_max"), c("b_x_max")), F.least(c("y_max"), c("b_y_max")))
+    both = area(*[c(n) for n in CORNERS]) + area(*[c(f"b_{n}") for n in CORNERS])
+    return shared / (both - shared)
+
+
+def track_links(rows: DataFrame, min_iou: float = MIN_IOU) -> DataFrame:
+    """Edges (src, dst) between ids of one class whose boxes in adjacent frames overlap enough."""
+    boxes = rows.select("detection_id", *TRACK_COLUMNS).distinct()
+    left = boxes.join(frame_successors(boxes), ["source_id", "frame_number"])
+    right = boxes.withColumnRenamed("frame_number", "next_frame")
+    pairs = overlapping_boxes(left, right, ["source_id", "class_name", "next_frame"], min_iou)
+    return pairs.select(F.col("detection_id").alias("src"), F.col("b_detection_id").alias("dst"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.operators import analytics, approx, audits, cleaning, detect, sales, scenes, tracks
+from framewise.operators import analytics, approx, audits, cleaning, detect, flicker, motion, sales, scenes, tracks
 from framewise.operators import frames as frame_ops
 from framewise.operators.color_regions import ColorRegions
 from framewise.functions.parsing import null_if_token
@@ -274,6 +274,14 @@ def run_unattended_bags(spark: SparkSession, root: str) -> DataFrame:
     return scenes.unattended_bags(scene_table(spark, root))
 
 
+def run_repair_flickering_objects(spark: SparkSession, root: str) -> DataFrame:
+    return flicker.repair_flickering_objects(scene_table(spark, root))
+
+
+def run_unexplained_motion(spark: SparkSession, root: str) -> DataFrame:
+    return motion.unexplained_motion(frames(spark, root), boxes(spark, root))
+
+
 def run_track_summary_by_class(spark: SparkSession, root: str) -> DataFrame:
     return tracks.track_summary_by_class(scene_table(spark, root))
 
