@@ -3,7 +3,8 @@
 A Kneser-Ney model over characters scores how usual a text is for its language.
 It holds every n-gram of all documents and grows with them, so it stays spread
 over the cluster: documents are dealt into parts, each part names the n-grams it
-needs, and gets back their probabilities.  A document is rejected when
+needs, and gets back their probabilities.  Each distinct text counts once, however
+many copies there are, so that no text becomes usual by being repeated.  A document is rejected when
 its perplexity lies outside its language's band: above it, text that nobody
 writes; below it, text that repeats itself.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from framewise.llm.workers import hashable_columns, prepare_workers
 from framewise.session import cut_lineage
 
-#: Characters in an n-gram; four of 16 bits each fill one number.
+#: Characters (UTF-16 units) in an n-gram; four of 16 bits each fill one number.
 ORDER = 4
 ALPHABET = 1 << 16
 #: Taken off the count of n-grams seen once, twice, and more often, in favour of shorter ones.  They are fixed,
@@ -28,9 +29,13 @@ ALPHABET = 1 << 16
 DISCOUNTS = np.array([0, 0.75, 1.2, 1.5])
 #: Characters of text in a part, about.
 PART_LETTERS = 8_000_000
+#: Copies of a text with more characters than this in all are spread over many parts.
+COPIED_LETTERS = 1_000_000
+#: A list of so many copied texts is broadcast; a longer one is joined with a shuffle.
+BROADCAST_TEXTS = 1_000_000
 #: A band reaches this many spreads (about one standard deviation) to either side of the median.  Chance
 #: deviations shrink with the square root of a text's length, so spreads are in bits times that root.
-SPREADS = 3.0
+SPREADS = 4.0
 LEAST_SPREAD = 1.0
 #: Texts with fewer n-grams say too little for a verdict by perplexity.
 MIN_SCORED = 200
@@ -39,16 +44,19 @@ ANY_LANGUAGE = ""
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
-_IS_SIGN = np.array([not (chr(c).isalnum() or chr(c).isspace()) for c in range(ALPHABET)])
+_IS_SPACE = np.array([chr(c).isspace() for c in range(ALPHABET)])
+_IS_SIGN = np.array([not chr(c).isalnum() for c in range(ALPHABET)]) & ~_IS_SPACE
 
 
 def ngram_codes(text: str) -> np.ndarray:
     """Every n-gram of characters in a text, packed into one number each.
 
-    A run of the same sign counts as one: after the first, the others are easy to
-    predict and would make a text full of signs look usual.
+    White space beside a sign does not count, and a run of the same sign counts as one: both are
+    easy to predict and would make a text full of signs look usual.
     """
-    points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) % ALPHABET
+    points = np.frombuffer(text.encode("utf-16-le"), dtype=np.uint16).astype(np.int64)
+    signs = np.concatenate([[False], _IS_SIGN[points], [False]])
+    points = points[~(_IS_SPACE[points] & (signs[:-2] | signs[2:]))]
     points = points[np.append(True, (points[1:] != points[:-1]) | ~_IS_SIGN[points[1:]])] if len(points) else points
     count = max(len(points) - ORDER + 1, 0)
     codes = np.zeros(count, dtype=np.int64)
@@ -85,9 +93,16 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values))
 
 
-def in_buckets(codes: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams ordered by bucket, their counts, the buckets used, and the number of n-grams in each."""
-    ngrams, counts = np.unique(np.concatenate(codes), return_counts=True)
+def in_buckets(codes: list[np.ndarray], buckets: int, uncounted: list[np.ndarray] | None = None,
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams ordered by bucket, their counts, the buckets used, and the number of n-grams in each.
+
+    The n-grams of ``uncounted`` are among them, but add nothing to the counts.
+    """
+    ngrams, counts = np.unique(np.concatenate([*codes, *(uncounted or [])]), return_counts=True)
+    if uncounted:
+        also, times = np.unique(np.concatenate(uncounted), return_counts=True)
+        counts[np.searchsorted(ngrams, also)] -= times
     bucket = ((ngrams >> 16 & 0xFFFFFFFF) * 0x9E3779B1 >> 20 & 0x7FFFFFFF) % buckets
     order = np.argsort(bucket, kind="stable")
     return ngrams[order], counts[order], *np.unique(bucket, return_counts=True)
@@ -100,12 +115,15 @@ def ngram_bits(dealt: DataFrame, buckets: int) -> DataFrame:
     that their probabilities depend on is counted.
     """
     def count(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-        found: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(texts["language"].to_pylist(), texts["text"].to_pylist()):
-            found.setdefault(lang, []).append(ngram_codes(text or ""))
+        counted: dict[tuple[str, str], bool] = {}
+        for lang, text, counts in zip(*(texts[c].to_pylist() for c in ("language", "text", "counts"))):
+            counted[lang, text or ""] = counts or counted.get((lang, text or ""), False)
+        found: dict[str, tuple[list[np.ndarray], list[np.ndarray]]] = {}
+        for (lang, text), counts in counted.items():
+            found.setdefault(lang, ([], []))[not counts].append(ngram_codes(text))
         out = []
-        for lang, codes in found.items():
-            ngrams, counts, used, lengths = in_buckets(codes, buckets)
+        for lang, (codes, uncounted) in found.items():
+            ngrams, counts, used, lengths = in_buckets(codes, buckets, uncounted)
             out.append(pa.table({
                 "bucket": pa.array(used, pa.int64()), "part": pa.array(np.full(len(used), key[0].as_py()), pa.int64()),
                 "language": pa.array([lang] * len(used), pa.string()),
@@ -155,38 +173,61 @@ def word_statistics(text: str | None) -> tuple[int, int, int, int, int]:
     return count, sum(map(len, words)), len(_SYMBOL.findall(text)), repeated_lines, inside
 
 
+def deal(documents: DataFrame, parts: int) -> DataFrame:
+    """Documents with their language, ``key``, ``part``, and whether their text ``counts`` in the model.
+
+    Copies of a text share a part, where they are counted once.  If they are too many for one
+    part, they are dealt by row, and only the row with the smallest key counts.
+    """
+    rows = documents.select(
+        "doc_id", "text", F.coalesce("lang", F.lit(ANY_LANGUAGE)).alias("language"), document_key(documents).alias("key"))
+    same = F.xxhash64("language", "text")
+    copied = cut_lineage(rows.groupBy(same.alias("same")).agg(
+        F.min("key").alias("counted"), F.count("*").alias("copies"), F.sum(F.length("text")).alias("letters")).where(
+        f"copies > 1 and letters > {COPIED_LETTERS}").select("same", "counted"))
+    copied = F.broadcast(copied) if copied.count() <= BROADCAST_TEXTS else copied
+    spread = F.col("counted").isNotNull()
+    return rows.withColumn("same", same).join(copied, "same", "left").select(
+        "doc_id", "text", "language", "key", F.pmod(F.when(spread, F.col("key")).otherwise(F.col("same")), F.lit(parts)).alias("part"),
+        (~spread | (F.col("key") == F.col("counted"))).alias("counts"))
+
+
 def examine(documents: DataFrame) -> DataFrame:
     """One row per document: its id and ``key``, language, word statistics, ``letters`` scored and ``bits`` for each.
 
     ``bits`` is the cross-entropy (perplexity is two to this power), null for short texts.
+    ``counts`` is true for one row of each distinct text of a language.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
     size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_LETTERS)
     buckets = 64 + parts // 8  # few, as each part sends a row to each bucket
-    dealt = documents.select(
-        "doc_id", "text", F.coalesce("lang", F.lit(ANY_LANGUAGE)).alias("language"), document_key(documents).alias("key"),
-        F.pmod(F.hash(*hashable_columns(documents)), F.lit(parts)).cast("long").alias("part"))
+    dealt = deal(documents, parts)
 
     def score(texts: pa.Table, model: pa.Table) -> pa.Table:
         bits, lengths = _flat(model.sort_by("bucket")["bits"])
         of = np.repeat(np.array(model.sort_by("bucket")["language"].to_pylist(), dtype=object), lengths)
-        languages, contents = np.array(texts["language"].to_pylist(), dtype=object), texts["text"].to_pylist()
-        coded, known = [ngram_codes(text or "") for text in contents], {}
-        for lang in set(languages):
-            ngrams = in_buckets([coded[n] for n in np.flatnonzero(languages == lang)], buckets)[0]
+        contents = list(zip(texts["language"].to_pylist(), (text or "" for text in texts["text"].to_pylist())))
+        coded, known = {(lang, text): ngram_codes(text) for lang, text in dict.fromkeys(contents)}, {}
+        for lang in {lang for lang, _ in coded}:
+            ngrams = in_buckets([codes for (own, _), codes in coded.items() if own == lang], buckets)[0]
             order = np.argsort(ngrams)
             known[lang] = ngrams[order], bits[of == lang][order]
-        out = []
-        for lang, text, codes in zip(languages, contents, coded):
+        found_for = {}
+        for (lang, text), codes in coded.items():
             mean = None
             if len(codes) >= MIN_SCORED:
                 keys, values = known[lang]
                 mean = float(values[np.searchsorted(keys, codes)].mean(dtype=float))
-            out.append((*word_statistics(text), len(codes), mean))
-        types = [pa.int64()] * 6 + [pa.float64()]
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "letters", "bits"]
+            found_for[lang, text] = *word_statistics(text), len(codes), mean
+        out, fresh = [], set(coded)
+        for content, counts in zip(contents, texts["counts"].to_pylist()):
+            out.append((*found_for[content], counts and content in fresh))
+            if counts:
+                fresh.discard(content)
+        types = [pa.int64()] * 6 + [pa.float64(), pa.bool_()]
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "letters", "bits", "counts"]
         found = texts.select(["doc_id", "key", "language"])
         for name, kind, column in zip(names, types, zip(*out)):
             found = found.append_column(name, pa.array(column, kind))
@@ -196,7 +237,7 @@ def examine(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
         score, f"doc_id {kind}, key long, language string, n_words long, word_chars long, n_symbols long, "
-               "n_dup_lines long, n_repeat_words long, letters long, bits double")
+               "n_dup_lines long, n_repeat_words long, letters long, bits double, counts boolean")
 
 
 def document_key(documents: DataFrame) -> Column:
@@ -205,8 +246,8 @@ def document_key(documents: DataFrame) -> Column:
 
 
 def language_bands(examined: DataFrame) -> DataFrame:
-    """Per language: the median of its texts' bits, and the spread ``below`` and ``above`` it."""
-    scored = examined.where("bits is not null")
+    """Per language: the median of its distinct texts' bits, and the spread ``below`` and ``above`` it."""
+    scored = examined.where("counts and bits is not null")
     middle = scored.groupBy("language").agg(F.percentile_approx("bits", 0.5, 10_000).alias("median"))
     apart = scored.join(F.broadcast(middle), "language").withColumn(
         "apart", (F.col("bits") - F.col("median")) * F.sqrt("letters"))

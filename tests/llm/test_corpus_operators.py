@@ -279,6 +279,28 @@ def test_perplexity_rejects_words_with_runs_of_signs(spark):
     assert perplexity.ngram_codes("the&&& cat").tolist() == perplexity.ngram_codes("the& cat").tolist()
 
 
+@pytest.mark.parametrize("copied_letters", [perplexity.COPIED_LETTERS, 1000])
+def test_copies_do_not_make_gibberish_usual(spark, monkeypatch, copied_letters):
+    monkeypatch.setattr(perplexity, "COPIED_LETTERS", copied_letters)
+    rng = random.Random(5)
+    texts = [prose(rng, 150) for _ in range(300)]
+    # Made-up gibberish, repeated until it is a sixth of all documents.
+    texts += [" ".join("".join(rng.choices("qxzjkvw", k=5)) for _ in range(150))] * 60
+    frame = spark.createDataFrame([(n, t, "en", "", 0, "", 0) for n, t in enumerate(texts)], DOCUMENTS)
+    assert {r["doc_id"] for r in perplexity.keep_fluent(frame).collect()} == set(range(300))
+    assert perplexity.examine(frame).where("counts").count() == 301
+
+
+def test_perplexity_rejects_words_between_bars(spark):
+    rng = random.Random(22)
+    texts = [prose(rng, 150) for _ in range(120)]
+    # Made-up junk: words of the language with bars between them.
+    texts += [" | ".join(prose(rng, 100).split()) for _ in range(8)]
+    frame = spark.createDataFrame([(n, t, "en", "", 0, "", 0) for n, t in enumerate(texts)], DOCUMENTS)
+    assert {r["doc_id"] for r in perplexity.keep_fluent(frame).collect()} == set(range(120))
+    assert perplexity.ngram_codes("a word | 😀 more").tolist() == perplexity.ngram_codes("a word|😀more").tolist()
+
+
 def many_languages(count, texts):
     """Made-up texts in made-up languages, each with its own syllables; the last languages have fewer texts."""
     rng, rows = random.Random(33), []
