@@ -211,6 +211,12 @@ def run_enrich_boxes(spark: SparkSession, root: str) -> DataFrame:
     return frame_ops.enrich_boxes(boxes(spark, root), frames(spark, root), ingestion_date=FIXED_STAMP)
 
 
+def run_annotate_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled frames with the outlines and label texts of their confident boxes."""
+    found = frame_ops.clamped(frame_ops.confident(boxes(spark, root)))
+    return detect.annotate_frames(frames(spark, root), found)
+
+
 # ---------------------------------------------------------------- media
 
 def run_scan_media(spark: SparkSession, root: str) -> DataFrame:

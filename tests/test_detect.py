@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from framewise.operators.detect import annotate_frames, detect_objects, explode_video_frames, media_to_detections
+from framewise.plans import queries as q
 from framewise.schemas import DETECTION_COLUMNS, FRAME_SCHEMA
 from framewise.streaming.tables import stream_detections
 
@@ -87,3 +89,15 @@ def test_camera_stream_appends_each_detection_once(spark, scratch):
     out = spark.read.parquet(f"{scratch}/out")
     assert sorted(r.frame_number for r in out.collect()) == [0, 5, 10]
     assert out.select("source_id").distinct().first()[0] == "camera_0"
+
+
+def test_stored_frames_are_annotated_with_their_boxes(spark, small_dir):
+    boxes, frames = (pd.read_parquet(f"{small_dir}/{t}.parquet") for t in ("raw_boxes", "video_frames"))
+    labels = boxes[boxes.confidence >= 0.35].groupby(["source_path", "frame_number"]).size().to_dict()
+    stored = {(f.source_path, f.frame_number): f.pixels for f in frames.itertuples() if f.frame_number % 5 == 0}
+    got = {(r.source_path, r.frame_number): r for r in q.run_annotate_frames(spark, small_dir).collect()}
+    assert got.keys() == stored.keys()
+    for key, row in got.items():
+        assert len(row.labels) == labels.get(key, 0) and len(row.pixels) == len(stored[key])
+        assert row.labels or bytes(row.pixels) == stored[key]
+    assert any(bytes(row.pixels) != stored[key] for key, row in got.items())
