@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from framewise.functions.identity import annotation_label
 from framewise.operators.frames import DEFAULT_EVERY_N, DEFAULT_MIN_CONFIDENCE, color_columns, enrich_columns
 from framewise.schemas import FRAME_SCHEMA
 from framewise.session import ship_package
+from framewise.sources.media import frame_batches, record_batch
 
 DETECTED_SCHEMA = T.StructType([
     T.StructField("source_type", T.StringType()),
@@ -56,27 +58,27 @@ def _rint(v: float) -> int:
 
 
 def _detect_batches(model_factory: Callable, min_confidence: float, default_fps: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_factory()
         names = getattr(model, "names", {}) or {}
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for f in pdf.itertuples(index=False):
-                w, h = int(f.frame_width), int(f.frame_height)
-                img = np.frombuffer(f.pixels, dtype=np.uint8, count=w * h * 3).reshape(h, w, 3)
-                fps = float(f.fps) if f.fps and f.fps > 0 else (0.0 if f.source_type == "image" else default_fps)
+            for frame in zip(*batch.columns):
+                source_type, path, number, fps, w, h, pixels = (value.as_py() for value in frame)
+                img = np.frombuffer(pixels, dtype=np.uint8, count=w * h * 3).reshape(h, w, 3)
+                fps = fps if fps and fps > 0 else (0.0 if source_type == "image" else default_fps)
                 kept = [b for b in model.predict(img) if float(b[1]) >= min_confidence]
                 for i, (cls, conf, x1, y1, x2, y2) in enumerate(kept):
                     xa, ya = max(0, _rint(x1)), max(0, _rint(y1))
                     xb, yb = min(w, _rint(x2)), min(h, _rint(y2))
-                    mean = (np.nan, np.nan, np.nan)
+                    mean = (None, None, None)
                     if xb > xa and yb > ya:
                         m = img[ya:yb, xa:xb].reshape(-1, 3).mean(axis=0)
                         mean = (m[2], m[1], m[0])
-                    out.append((f.source_type, f.source_path, int(f.frame_number), fps, w, h, i, int(cls),
+                    out.append((source_type, path, number, fps, w, h, i, int(cls),
                                 str(names.get(int(cls), int(cls))), float(conf), float(x1), float(y1), float(x2),
                                 float(y2), xa, ya, xb, yb) + mean)
-            yield pd.DataFrame(out, columns=DETECTED_SCHEMA.fieldNames())
+            yield record_batch(out, DETECTED_SCHEMA)
     return run
 
 
@@ -90,7 +92,7 @@ def detect_objects(frames: DataFrame, model_factory: Callable, min_confidence: f
     """
     ship_package(frames.sparkSession)
     cols = [f.name for f in FRAME_SCHEMA.fields]
-    return frames.select(*cols).mapInPandas(
+    return frames.select(*cols).mapInArrow(
         _detect_batches(model_factory, min_confidence, default_fps), DETECTED_SCHEMA
     )
 
@@ -128,30 +130,23 @@ def media_to_detections(frames: DataFrame, model_factory: Callable, every_n: int
 # ---------------------------------------------------------------- video frames
 
 def _explode(decoder: Callable, every_n: int, default_fps: float, default_size: tuple[int, int]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for v in pdf.itertuples(index=False):
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for path, content in zip(*batch.columns):
                 frames = iter(())
                 try:
-                    frames = iter(decoder(v.content))
+                    frames = iter(decoder(content.as_py()))
                     first = next(frames, None)
                 except Exception:
                     first = None  # a video that does not open is skipped
                 if first is None:
                     continue
-                out = []
                 for number, fps, width, height, pixels in _chain_first(first, frames):
-                    if number % every_n != 0:
-                        continue
-                    out.append(("video", v.path, int(number), float(fps) if fps else default_fps,
-                                int(width) if width else default_size[0], int(height) if height else default_size[1],
-                                bytes(pixels)))
-                    if len(out) >= 16:
-                        yield pd.DataFrame(out, columns=FRAME_SCHEMA.fieldNames())
-                        out = []
-                if out:
-                    yield pd.DataFrame(out, columns=FRAME_SCHEMA.fieldNames())
-    return run
+                    if number % every_n == 0:
+                        yield ("video", path.as_py(), int(number), float(fps) if fps else default_fps,
+                               int(width) if width else default_size[0], int(height) if height else default_size[1],
+                               bytes(pixels))
+    return lambda batches: frame_batches(sampled(batches))
 
 
 def _chain_first(first, rest):
@@ -173,7 +168,7 @@ def explode_video_frames(videos: DataFrame, decoder: Callable, every_n: int = 1,
     if every_n < 1:
         raise ValueError("every_n must be at least 1")
     ship_package(videos.sparkSession)
-    return videos.select("path", "content").mapInPandas(
+    return videos.select("path", "content").mapInArrow(
         _explode(decoder, every_n, default_fps, default_size), FRAME_SCHEMA
     )
 

@@ -7,11 +7,14 @@ stored listing or over files read straight from storage.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framewise.schemas import FRAME_SCHEMA
 from framewise.session import ship_package
 from framewise.sources.png import decode_png
 
@@ -78,21 +81,38 @@ def scan_media(media: DataFrame, image_dir: str = IMAGE_DIR, video_dir: str = VI
     return media.select(*cols).filter(F.col("source_type").isNotNull())
 
 
-DECODED = T.StructType([
-    T.StructField("width", T.IntegerType()),
-    T.StructField("height", T.IntegerType()),
-    T.StructField("pixels", T.BinaryType()),
-])
+#: Bytes of pixels, and frames, that a Python worker hands on at once.
+PIXELS_AT_ONCE, FRAMES_AT_ONCE = 16 * 1024 * 1024, 1024
+
+_ARROW = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
+
+
+def record_batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    """Rows of texts, numbers and bytes as an Arrow batch."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, _ARROW[field.dataType.simpleString()]) for values, field in zip(columns, schema)],
+        names=schema.fieldNames())
 
 
-@F.pandas_udf(DECODED)
-def _decode(content: pd.Series) -> pd.DataFrame:
-    out = [decode_png(b) for b in content]
-    return pd.DataFrame({
-        "width": [o[0] if o else None for o in out],
-        "height": [o[1] if o else None for o in out],
-        "pixels": [o[2] if o else None for o in out],
-    })
+def frame_batches(frames: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Frame rows in batches of limited size, so that a worker never holds all frames that its files decode to."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame[-1])
+        if size >= PIXELS_AT_ONCE or len(held) >= FRAMES_AT_ONCE:
+            yield record_batch(held, FRAME_SCHEMA)
+            held, size = [], 0
+    if held:
+        yield record_batch(held, FRAME_SCHEMA)
+
+
+def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            if image := decode_png(content.as_py()):
+                yield "image", path.as_py(), 0, 0.0, *image
 
 
 def decode_images(listed: DataFrame) -> DataFrame:
@@ -102,17 +122,8 @@ def decode_images(listed: DataFrame) -> DataFrame:
     that read the file, so no content or pixels cross a shuffle.
     """
     ship_package(listed.sparkSession)
-    rows = listed.filter(F.col("source_type") == "image")
-    dec = rows.select("path", _decode(F.col("content")).alias("d")).filter(F.col("d.pixels").isNotNull())
-    return dec.select(
-        F.lit("image").alias("source_type"),
-        F.col("path").alias("source_path"),
-        F.lit(0).alias("frame_number"),
-        F.lit(0.0).alias("fps"),
-        F.col("d.width").alias("frame_width"),
-        F.col("d.height").alias("frame_height"),
-        F.col("d.pixels").alias("pixels"),
-    )
+    images = listed.filter(F.col("source_type") == "image").select("path", "content")
+    return images.mapInArrow(lambda batches: frame_batches(_decoded(batches)), FRAME_SCHEMA)
 
 
 def sample_media_per_kind(listed: DataFrame, n: int = 2) -> DataFrame:

@@ -8,9 +8,11 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from framewise.plans import queries as q
+from framewise.sources.media import FRAMES_AT_ONCE, _decoded, frame_batches
 from framewise.sources.png import decode_png
 
 PALETTE = [("black", (0, 0, 0)), ("white", (255, 255, 255)), ("gray", (128, 128, 128)), ("red", (255, 0, 0)),
@@ -122,3 +124,11 @@ def test_decoded_images_equal_stored_frames(spark, request, which):
         stored = images[r.source_path]
         assert (r.frame_width, r.frame_height, r.frame_number, r.fps) == (stored.frame_width, stored.frame_height, 0, 0.0)
         assert bytes(r.pixels) == bytes(stored.pixels)
+
+
+def test_decoded_frames_leave_a_worker_in_small_batches():
+    wide = _png(2000, 1000, 2, [bytes(6000)] * 1000, [0] * 1000)  # 6 MB of pixels each
+    files = pa.RecordBatch.from_pydict({"path": [f"/{n}.png" for n in range(8)], "content": [wide] * 8})
+    assert [b.num_rows for b in frame_batches(_decoded([files]))] == [3, 3, 2]
+    tiny = (("image", f"/{n}.png", 0, 0.0, 1, 1, b"abc") for n in range(FRAMES_AT_ONCE + 1))
+    assert [b.num_rows for b in frame_batches(tiny)] == [FRAMES_AT_ONCE, 1]
