@@ -14,7 +14,7 @@ import codecs
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -317,12 +317,23 @@ class Decoder:
     """Turns ids into text step by step; holds at most one unfinished character."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._bytes = vocabulary.token_bytes
+        known = vocabulary.token_bytes
+        self._length = np.full(max(known, default=-1) + 1, -1)  # numpy refuses to repeat an unknown id's -1 times
+        self._length[[*known]] = [*map(len, known.values())]
+        self._start = np.zeros_like(self._length)
+        self._start[[*known]] = np.cumsum([0, *map(len, known.values())])[:-1]
+        self._bytes = np.frombuffer(b"".join(known.values()), dtype=np.uint8)
         self._state = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def push(self, ids: Iterable[int]) -> str:
+    def push(self, ids: Sequence[int] | np.ndarray) -> str:
         """Text that the ids complete."""
-        return self._state.decode(b"".join(map(self._bytes.__getitem__, ids)))
+        ids = np.asarray(ids, dtype=np.uint32)
+        length = self._length[ids]
+        # Each byte's place in the table: where its token starts there, plus how far it is into the token.
+        shift = self._start[ids] - np.cumsum(length) + length
+        at = np.repeat(shift, length)
+        at += np.arange(len(at))
+        return self._state.decode(self._bytes[at].tobytes())
 
     def finish(self) -> str:
         """What an unfinished last character becomes; the decoder can then be used anew."""
@@ -380,7 +391,7 @@ def decode(ids: Column, tokenizer: str | None = None) -> Column:
         _, decoder = coders(shared.value)
         out = []
         for one in lists:
-            ids = one.values.to_pylist() if one.is_valid else []
+            ids = one.values.to_numpy() if one.is_valid else []
             parts = [decoder.push(ids[at: at + 65536]) for at in range(0, len(ids), 65536)]
             out.append("".join(parts) + decoder.finish())
         return pa.array(out, pa.string())

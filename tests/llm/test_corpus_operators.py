@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -71,6 +72,28 @@ def test_streamed_tokens_equal_whole_ones(texts, step):
         assert "".join(decoder.push([i]) for i in ids) + decoder.finish() == text
 
 
+def test_any_ids_decode_as_in_the_library_and_faster_than_one_by_one():
+    vocabulary = bpe.parse_vocabulary(bpe.tokenizer_definition())
+    decoder, known = bpe.Decoder(vocabulary), library()
+    ids = np.random.default_rng(5).choice([*vocabulary.token_bytes], 300_000).astype(np.int32)  # many broken characters
+    assert decoder.push(ids) + decoder.finish() == known.decode(ids.tolist(), skip_special_tokens=False)
+    assert decoder.push(ids[:0]) + decoder.finish() == ""
+    with pytest.raises(LookupError):
+        decoder.push([len(vocabulary.token_bytes) + 1000])
+
+    def seconds(work):
+        spent = []
+        for _ in range(5):
+            start = time.process_time()
+            work()
+            spent.append(time.process_time() - start)
+        return min(spent)
+
+    common = np.resize(np.arange(97, 123, dtype=np.int32), 1_000_000)
+    lookup = vocabulary.token_bytes.__getitem__
+    assert 2 * seconds(lambda: decoder.push(common)) < seconds(lambda: b"".join(map(lookup, common)))
+
+
 def test_packing_is_gapless_and_tight(documents, nothing):
     rows = packing.pack_documents(documents, capacity=256).toPandas().sort_values(["sequence_id", "offset"])
     ends = (rows["offset"] + rows["length"]).groupby(rows["sequence_id"]).shift(1).fillna(0)
